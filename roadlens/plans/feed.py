@@ -18,7 +18,8 @@ from roadlens.sources.store import CrashStore
 from roadlens.sources.tables import read_table, stream_files, table_path
 from roadlens.sources.topic import read_message_stream
 from roadlens.streaming.ingest import start_ingest
-from roadlens.streaming.live import latest_snapshot, snapshot_writer
+from roadlens.streaming.live import keyed_updates_writer, latest_per_key, latest_snapshot, snapshot_writer
+from roadlens.streaming.monitor import daily_distinct_crashes, incident_alerts
 from roadlens.streaming.poll import start_poll
 
 DEFAULT_AS_OF = "2024-12-20 12:00:00"
@@ -179,3 +180,37 @@ def recent_live_crashes(current: DataFrame, as_of: str) -> DataFrame:
 
 def live_recent_crashes(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return recent_live_crashes(current_crashes(spark, tables_dir), as_of)
+
+
+def distinct_crashes_per_day(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream the messages through the daily distinct-crash monitor and return its final rows."""
+    configure(spark)
+    work = work_dir or scratch_path(spark, "distinct_crashes_per_day")
+    daily = daily_distinct_crashes(read_message_stream(spark, table_path(tables_dir, "feed_messages")))
+    query = (daily.writeStream.outputMode("update").foreachBatch(keyed_updates_writer(f"{work}/daily"))
+             .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    return latest_per_key(spark, f"{work}/daily", ["load_date"])
+
+
+def live_incident_alerts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream the messages through the incident alert rules and return the alerts raised."""
+    configure(spark)
+    work = work_dir or scratch_path(spark, "live_incident_alerts")
+    alerts = incident_alerts(read_message_stream(spark, table_path(tables_dir, "feed_messages")))
+    query = (alerts.writeStream.format("parquet").option("path", f"{work}/alerts")
+             .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    return spark.read.parquet(f"{work}/alerts")
+
+
+def score_live_crashes(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Score every current crash from the live stream with the injury model trained on the history."""
+    from roadlens.plans.model import train
+    trained = train(spark, tables_dir)
+
+    def view(current: DataFrame) -> DataFrame:
+        feats = live_features(current).where(F.col("posted_speed_limit_int").isNotNull())
+        return feats.select("crash_record_id", trained.model.probability().alias("probability")).withColumn(
+            "prediction", (F.col("probability") > F.lit(0.5)).cast("int"))
+    return _run_live_view(spark, tables_dir, "score_live_crashes", view, work_dir)
