@@ -16,6 +16,7 @@ JOBS = {
     # raw history export
     "clean_history": history.clean_history,
     "model_input": history.model_input,
+    "excluded_rows": history.excluded_rows,
     "crashes_by_hour": history.crashes_by_hour,
     "crashes_by_weekday": history.crashes_by_weekday,
     "crashes_by_month": history.crashes_by_month,
