@@ -51,8 +51,12 @@ def rejected(decoded: DataFrame) -> DataFrame:
 
 
 def distinct_positions(messages: DataFrame) -> DataFrame:
-    """One row per (partition, offset): re-landed copies of a position collapse."""
-    return messages.dropDuplicates(POSITION)
+    """One row per (partition, offset): re-landed copies of a position collapse.
+
+    Copies of a position are equal in every column, so a plain ``distinct``
+    (a hash aggregate on the row) removes them exactly.
+    """
+    return messages.distinct()
 
 
 def with_id(df: DataFrame) -> DataFrame:
@@ -96,7 +100,7 @@ def current_crashes(messages: DataFrame) -> DataFrame:
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Every accepted message (copies of a position once) as a 23-column record with position and load time."""
-    rows = accepted(decode(distinct_positions(messages)))
+    rows = distinct_positions(accepted(decode(messages)))
     return with_id(rows).select(*POSITION, "loaded_at", *STORE_COLUMNS)
 
 
@@ -135,7 +139,7 @@ def redelivery_profile(messages: DataFrame) -> DataFrame:
     comparing the smallest and largest value row (NULL equal to NULL) tells
     that in a two-phase aggregate.
     """
-    acc = accepted(decode(distinct_positions(messages)))
+    acc = distinct_positions(accepted(decode(messages)))
     row = _row(MESSAGE_FIELDS)
     per_crash = acc.groupBy("crash_record_id").agg(
         F.count(F.lit(1)).alias("deliveries"), F.min(row).alias("lo"), F.max(row).alias("hi"))
@@ -146,7 +150,7 @@ def redelivery_profile(messages: DataFrame) -> DataFrame:
 
 def crashes_per_day(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Accepted messages per load day (exact) and an estimate of distinct crashes (HyperLogLog++)."""
-    acc = accepted(decode(distinct_positions(messages)))
+    acc = distinct_positions(accepted(decode(messages)).select(*POSITION, "loaded_at", "crash_record_id"))
     return acc.groupBy(F.to_date("loaded_at").alias("load_date")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.approx_count_distinct("crash_record_id", rsd).cast("double").alias("approx_crashes"))

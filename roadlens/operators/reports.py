@@ -4,6 +4,11 @@ Shape of every report plan: filter early on literal time bounds (pushed to
 the scan), remove copied rows only among the rows a period needs, reduce to
 one partial row per key inside each task, and join the per-key results,
 which are as small as the number of streets or segments.
+
+Copied rows (equal id) are equal in every column, so they are removed with
+``distinct()`` over the columns a report needs: a hash aggregate on those
+columns, where ``dropDuplicates`` on an id would carry string buffers and fall
+back to a sort-based aggregate.
 """
 
 from __future__ import annotations
@@ -32,7 +37,7 @@ def segment_speeds(readings: DataFrame, segments: DataFrame, as_of: str) -> Data
         F.max_by("speed", F.struct("observed_at", "reading_id")).alias("speed_now"))
     month = (upto.where((F.col("observed_at") > period_start(as_of, "1 MONTH")) & (F.col("speed") > 0))
              .select("reading_id", "segment_id", "observed_at", "speed")
-             .dropDuplicates(["reading_id"]))
+             .distinct())
     means = month.groupBy("segment_id").agg(*[
         F.avg(F.when(in_period(F.col("observed_at"), as_of, horizon), F.col("speed"))).alias(name)
         for name, horizon in SPEED_PERIODS.items()
@@ -67,7 +72,7 @@ def camera_totals(violations: DataFrame, as_of: str) -> DataFrame:
     streets = violations.select("street").distinct()
     year = (violations.where(date_in_period(F.col("violation_date"), as_of, "1 YEAR"))
             .select("violation_row_id", "street", "camera_kind", "violation_date", "violations")
-            .dropDuplicates(["violation_row_id"]))
+            .distinct())
     sums = year.groupBy("street").agg(*[
         F.sum(F.when((F.col("camera_kind") == kind) & date_in_period(F.col("violation_date"), as_of, horizon),
                      F.coalesce(F.col("violations"), F.lit(0)))).cast("bigint").alias(name)
@@ -106,7 +111,7 @@ def segment_hourly_speeds(readings: DataFrame) -> DataFrame:
     """Readings and mean moving speed (speeds above 0) per segment and clock hour."""
     rows = (readings.where(F.col("speed").isNotNull())
             .select("reading_id", "segment_id", "observed_at", "speed")
-            .dropDuplicates(["reading_id"]))
+            .distinct())
     return rows.groupBy("segment_id", F.date_trunc("HOUR", "observed_at").cast("timestamp_ntz").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("readings"),
         F.avg(F.when(F.col("speed") > 0, F.col("speed"))).alias("mean_speed"),
@@ -122,7 +127,7 @@ def segment_speed_quantiles(readings: DataFrame, as_of: str, accuracy: int = 100
     """
     week = (readings.where(in_period(F.col("observed_at"), as_of, "7 DAYS") & (F.col("speed") > 0))
             .select("reading_id", "segment_id", "speed")
-            .dropDuplicates(["reading_id"]))
+            .distinct())
     q = F.percentile_approx("speed", [0.5, 0.9], accuracy)
     return (week.groupBy("segment_id")
             .agg(F.count(F.lit(1)).alias("readings"), q.alias("q"))
