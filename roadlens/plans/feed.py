@@ -18,7 +18,8 @@ from roadlens.sources.store import CrashStore
 from roadlens.sources.tables import read_table, stream_files, table_path
 from roadlens.sources.topic import read_message_stream
 from roadlens.streaming.ingest import start_ingest
-from roadlens.streaming.live import keyed_updates_writer, latest_per_key, latest_snapshot, snapshot_writer
+from roadlens.streaming.hourly import latest_counts, start_hourly_counts
+from roadlens.streaming.live import keyed_updates_writer, latest_per_key
 from roadlens.streaming.monitor import daily_distinct_crashes, incident_alerts
 from roadlens.streaming.poll import start_poll
 
@@ -147,19 +148,19 @@ def live_features(current: DataFrame) -> DataFrame:
         speed_bucket("posted_speed_limit").alias("posted_speed_limit_int"))
 
 
-def _run_live_view(spark: SparkSession, tables_dir: str, name: str, view, work_dir: str | None = None) -> DataFrame:
+def _ingested_store(spark: SparkSession, tables_dir: str, name: str, work_dir: str | None = None) -> CrashStore:
+    """Stream the landed messages into a new crash store and return it once they are all stored."""
     configure(spark)
     work = work_dir or scratch_path(spark, name)
     store = CrashStore(spark, f"{work}/store", table=_fresh_table("crashes"))
-    query = start_ingest(read_message_stream(spark, table_path(tables_dir, "feed_messages")), store,
-                         f"{work}/quarantine", f"{work}/checkpoint",
-                         after_batch=snapshot_writer(store, f"{work}/{name}", view))
-    query.awaitTermination()
-    return latest_snapshot(spark, f"{work}/{name}")
+    start_ingest(read_message_stream(spark, table_path(tables_dir, "feed_messages")), store,
+                 f"{work}/quarantine", f"{work}/checkpoint").awaitTermination()
+    return store
 
 
 def live_crash_features(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    return _run_live_view(spark, tables_dir, "live_crash_features", live_features, work_dir)
+    """Features of every current crash: a view over the stream-maintained store, so a newer version rewrites the row."""
+    return live_features(_ingested_store(spark, tables_dir, "live_crash_features", work_dir).current())
 
 
 def crashes_by_hour_view(current: DataFrame) -> DataFrame:
@@ -167,7 +168,12 @@ def crashes_by_hour_view(current: DataFrame) -> DataFrame:
 
 
 def stream_crashes_by_hour(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    return _run_live_view(spark, tables_dir, "stream_crashes_by_hour", crashes_by_hour_view, work_dir)
+    """Current crashes per crash hour, kept up to date incrementally as messages stream in."""
+    configure(spark)
+    work = work_dir or scratch_path(spark, "stream_crashes_by_hour")
+    start_hourly_counts(spark, read_message_stream(spark, table_path(tables_dir, "feed_messages")),
+                        f"{work}/counts", f"{work}/checkpoint").awaitTermination()
+    return latest_counts(spark, f"{work}/counts")
 
 
 def recent_live_crashes(current: DataFrame, as_of: str) -> DataFrame:
@@ -209,8 +215,7 @@ def score_live_crashes(spark: SparkSession, tables_dir: str, work_dir: str | Non
     from roadlens.plans.model import train
     trained = train(spark, tables_dir)
 
-    def view(current: DataFrame) -> DataFrame:
-        feats = live_features(current).where(F.col("posted_speed_limit_int").isNotNull())
-        return feats.select("crash_record_id", trained.model.probability().alias("probability")).withColumn(
-            "prediction", (F.col("probability") > F.lit(0.5)).cast("int"))
-    return _run_live_view(spark, tables_dir, "score_live_crashes", view, work_dir)
+    current = _ingested_store(spark, tables_dir, "score_live_crashes", work_dir).current()
+    feats = live_features(current).where(F.col("posted_speed_limit_int").isNotNull())
+    return feats.select("crash_record_id", trained.model.probability().alias("probability")).withColumn(
+        "prediction", (F.col("probability") > F.lit(0.5)).cast("int"))

@@ -66,13 +66,17 @@ def test_ingest_stream_restarts_and_replays_without_duplicates(spark):
     stream = read_message_stream(spark, landing + "/*")
     start_ingest(stream, store, f"{work}/quarantine", f"{work}/ckpt").awaitTermination()
     assert store.current().count() == 2
-    # A second file lands: a newer version of 'a', a new crash 'c' and a replay of the first file.
+    # A second file lands: a newer version of 'a' and a new crash 'c'; earlier loads must survive.
     messages_df(spark, [record("a", damage="HIGH"), record("c")], start=10).write.parquet(f"{landing}/f2")
-    messages_df(spark, [record("a", damage="LOW"), record("b"), b"{bad"]).write.parquet(f"{landing}/f3")
     start_ingest(read_message_stream(spark, landing + "/*"), store, f"{work}/quarantine",
                  f"{work}/ckpt").awaitTermination()
     cur = {r.crash_record_id: r.damage for r in store.current().collect()}
     assert cur == {"a": "HIGH", "b": None, "c": None}
+    # The first file is landed again: a replay changes nothing.
+    messages_df(spark, [record("a", damage="LOW"), record("b"), b"{bad"]).write.parquet(f"{landing}/f3")
+    start_ingest(read_message_stream(spark, landing + "/*"), store, f"{work}/quarantine",
+                 f"{work}/ckpt").awaitTermination()
+    assert {r.crash_record_id: r.damage for r in store.current().collect()} == cur
     assert store.current().columns == STORE_COLUMNS
     rejects = spark.read.parquet(f"{work}/quarantine")
     assert rejects.select("msg_partition", "msg_offset").distinct().count() == 1
@@ -144,3 +148,32 @@ def test_live_features_and_scores_cover_current_crashes(spark, sf):
     scores = feed_jobs.score_live_crashes(spark, d)
     assert scores.count() == feats.where("posted_speed_limit_int IS NOT NULL").count()
     assert scores.where("probability <= 0 OR probability >= 1").count() == 0
+
+
+def test_compacted_store_has_the_same_current_rows(spark):
+    work = tempfile.mkdtemp(prefix="compact-")
+    store = CrashStore(spark, f"{work}/store", table="crashes_compact_test").ensure()
+    batch1 = msg.decode(messages_df(spark, [record("a", damage="LOW"), record("b")]))
+    batch2 = msg.decode(messages_df(spark, [record("a", damage="HIGH")], start=4))
+    from roadlens.streaming.ingest import newest_per_partition
+    store.write_versions(msg.with_id(newest_per_partition(msg.accepted(batch1))), 0)
+    store.write_versions(msg.with_id(newest_per_partition(msg.accepted(batch2))), 1)
+    compacted = store.compact_into(f"{work}/compacted", table="crashes_compacted_test")
+    assert compacted.versions().count() == 2
+    assert sorted(compacted.current().collect()) == sorted(store.current().collect())
+
+
+def test_hourly_counts_resume_without_double_counting(spark):
+    from roadlens.streaming.hourly import latest_counts, start_hourly_counts
+    work = tempfile.mkdtemp(prefix="hourly-")
+    landing = os.path.join(work, "landing")
+    messages_df(spark, [record("a", crash_hour="1"), record("b", crash_hour="2")]).write.parquet(f"{landing}/f1")
+    run = lambda: start_hourly_counts(spark, read_message_stream(spark, landing + "/*"), f"{work}/counts",
+                                      f"{work}/ckpt").awaitTermination()
+    run()
+    assert dict(latest_counts(spark, f"{work}/counts").collect()) == {1: 1, 2: 1}
+    # 'a' moves to hour 3, 'c' arrives with an unreadable hour, and the first file is landed again.
+    messages_df(spark, [record("a", crash_hour="3"), record("c", crash_hour="x")], start=10).write.parquet(f"{landing}/f2")
+    messages_df(spark, [record("a", crash_hour="1"), record("b", crash_hour="2")]).write.parquet(f"{landing}/f3")
+    run()
+    assert dict(latest_counts(spark, f"{work}/counts").collect()) == {2: 1, 3: 1, None: 1}
