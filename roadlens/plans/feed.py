@@ -99,12 +99,9 @@ def backfill_store(spark: SparkSession, tables_dir: str, store_path: str | None
     """
     configure(spark)
     store = CrashStore(spark, store_path or scratch_path(spark, "crash_store"), table=_fresh_table("backfill")).ensure()
-    # Newest published version per crash (latest fetch, then response id, then position),
-    # stored as one version per crash in a backfill pseudo-partition.
-    versions = (fd.newest_record_per_crash(fd.messages(_responses(spark, tables_dir)), extra={"loaded_at": "fetched_at"})
-                .withColumn("msg_partition", F.lit(-1))
-                .withColumn("msg_offset", F.lit(0).cast("bigint")))
-    store.write_versions(msg.with_id(versions), load_id=0)
+    # Newest published version per crash: latest fetch, then response id, then position.
+    store.insert_records(fd.messages(_responses(spark, tables_dir)), load_id=0, loaded_at="fetched_at",
+                         newest_by=["fetched_at", "response_id", "position"])
     return store.current()
 
 

@@ -29,7 +29,8 @@ def keyed_messages(responses: DataFrame, batch_id: int, partitions: int) -> Data
     msgs = feed_messages(responses).withColumn("key", F.col("crash_record_id"))
     msgs = msgs.withColumn("msg_partition", F.pmod(F.xxhash64(F.coalesce("key", F.lit(""))), F.lit(partitions)).cast("int"))
     order = Window.partitionBy("msg_partition").orderBy("fetched_at", "response_id", "position")
-    return (msgs.withColumn("msg_offset", F.lit(int(batch_id) * BATCH_OFFSET_STRIDE) + F.row_number().over(order) - 1)
+    offset = F.lit(int(batch_id) * BATCH_OFFSET_STRIDE).cast("bigint") + F.row_number().over(order) - F.lit(1)
+    return (msgs.withColumn("msg_offset", offset.cast("bigint"))
             .withColumn("loaded_at", F.col("fetched_at"))
             .withColumn("msg_value", F.encode("message", "UTF-8")))
 
@@ -41,10 +42,16 @@ def publish_batch(responses: DataFrame, batch_id: int, topic_path: str, partitio
     out.write.mode("overwrite").parquet(f"{topic_path.rstrip('/')}/batch={int(batch_id)}")
 
 
+def _publisher(topic_path: str, partitions: int):
+    def publish(responses: DataFrame, batch_id: int) -> None:
+        publish_batch(responses, batch_id, topic_path, partitions)
+    return publish
+
+
 def start_poll(responses: DataFrame, topic_path: str, checkpoint: str, partitions: int = 16,
                trigger: dict | None = None) -> StreamingQuery:
     """Start publishing messages for every response that lands in the watched folder."""
     return (responses.writeStream
-            .foreachBatch(lambda df, bid: publish_batch(df, bid, topic_path, partitions))
+            .foreachBatch(_publisher(topic_path, partitions))
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"processingTime": "5 minutes"})).start())

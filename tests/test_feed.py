@@ -168,8 +168,10 @@ def test_hourly_counts_resume_without_double_counting(spark):
     work = tempfile.mkdtemp(prefix="hourly-")
     landing = os.path.join(work, "landing")
     messages_df(spark, [record("a", crash_hour="1"), record("b", crash_hour="2")]).write.parquet(f"{landing}/f1")
-    run = lambda: start_hourly_counts(spark, read_message_stream(spark, landing + "/*"), f"{work}/counts",
-                                      f"{work}/ckpt").awaitTermination()
+    def run():
+        start_hourly_counts(spark, read_message_stream(spark, landing + "/*"), f"{work}/counts",
+                            f"{work}/ckpt").awaitTermination()
+
     run()
     assert dict(latest_counts(spark, f"{work}/counts").collect()) == {1: 1, 2: 1}
     # 'a' moves to hour 3, 'c' arrives with an unreadable hour, and the first file is landed again.
@@ -177,3 +179,53 @@ def test_hourly_counts_resume_without_double_counting(spark):
     messages_df(spark, [record("a", crash_hour="1"), record("b", crash_hour="2")]).write.parquet(f"{landing}/f3")
     run()
     assert dict(latest_counts(spark, f"{work}/counts").collect()) == {2: 1, 3: 1, None: 1}
+
+
+def test_fetch_and_poll_responses_from_urls(spark, tmp_path):
+    """Made-up feed pages served from local files."""
+    import json
+    from roadlens.sources.http import fetch_responses, poll_responses
+    page = tmp_path / "page.json"
+    page.write_text(json.dumps([{"crash_record_id": "a1", "alignment": "CURVE"}, {"crash_record_id": "b2"}]))
+    urls = [page.as_uri(), (tmp_path / "missing.json").as_uri()]
+    fetched = fetch_responses(spark, urls, first_response_id=100)
+    got = {r.response_id: (r.status_code, r.body is not None) for r in fetched.collect()}
+    assert got == {100: (200, True), 101: (None, True)}
+    msgs = fd.messages(fetched).collect()
+    assert [(m.crash_record_id, m.street_alignment) for m in sorted(msgs, key=lambda m: m.position)] == [
+        ("a1", "CURVE"), ("b2", None)]
+    out = str(tmp_path / "polled")
+    query = (poll_responses(spark, [page.as_uri()]).writeStream.format("parquet").option("path", out)
+             .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert spark.read.parquet(out).where("status_code = 200").count() == 1
+
+
+def test_poll_stream_publishes_each_response_once_across_restarts(spark, tmp_path):
+    from roadlens.streaming.poll import start_poll
+    d = tables("sf0.01")
+    responses = spark.read.parquet(f"{d}/feed_responses.parquet")
+    landing = str(tmp_path / "landing")
+    responses.where("response_id % 2 = 0").write.parquet(f"{landing}/a")
+    def run():
+        stream = spark.readStream.schema(responses.schema).parquet(landing + "/*")
+        start_poll(stream, str(tmp_path / "topic"), str(tmp_path / "ckpt"), 4, {"availableNow": True}).awaitTermination()
+
+    run()
+    responses.where("response_id % 2 = 1").write.parquet(f"{landing}/b")
+    run()
+    topic = spark.read.parquet(str(tmp_path / "topic"))
+    expected = fd.messages(responses)
+    assert topic.count() == expected.count()
+    assert topic.select("response_id", "position").distinct().count() == expected.count()
+    assert topic.select("msg_partition", "msg_offset").distinct().count() == expected.count()
+
+
+def test_insert_records_aligns_columns(spark, tmp_path):
+    store = CrashStore(spark, str(tmp_path / "store"), table="crashes_insert_test").ensure()
+    recs = spark.createDataFrame([("a", "30", "x"), ("", "40", "y")], "crash_record_id string, posted_speed_limit string, extra string")
+    store.insert_records(recs, load_id=0)
+    rows = store.current().collect()
+    assert len(rows) == 1 and rows[0].posted_speed_limit == "30" and rows[0].damage is None
+    store.insert_records(spark.createDataFrame([("a", "35")], "crash_record_id string, posted_speed_limit string"), 1)
+    assert store.current().first().posted_speed_limit == "35"
