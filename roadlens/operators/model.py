@@ -107,7 +107,7 @@ def fit(train_patterns: DataFrame, max_iter: int = 200, tol: float = 1e-10) -> I
 
 def exact_auc(scored: DataFrame, score: str = "probability", label: str = "label",
               weight: str | None = None) -> DataFrame:
-    """Exact area under the ROC curve, ties in score counting one half (one row: ``auc``).
+    """Exact area under the ROC curve, ties in score counting one half (one row: ``auc``, ``rows``).
 
     Rows are first reduced to (score -> positive and negative weight) with a
     two-phase aggregate; the ranking pass then runs over distinct scores only,
@@ -121,4 +121,5 @@ def exact_auc(scored: DataFrame, score: str = "probability", label: str = "label
     ranked = by_score.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0.0)))
     return ranked.agg(
         (F.sum(F.col("pos") * (F.col("neg_below") + F.lit(0.5) * F.col("neg")))
-         / (F.sum("pos") * F.sum("neg"))).alias("auc"))
+         / (F.sum("pos") * F.sum("neg"))).alias("auc"),
+        F.coalesce(F.sum(F.col("pos") + F.col("neg")), F.lit(0.0)).cast("bigint").alias("rows"))

@@ -56,10 +56,9 @@ def injury_model_coefficients(spark: SparkSession, tables_dir: str, seed: int =
 def _side_auc(trained: TrainedModel, train_side: bool) -> DataFrame:
     side = trained.patterns.where(F.col("is_train") == F.lit(train_side))
     scored = side.withColumn("probability", trained.model.probability())
-    auc = model.exact_auc(scored, "probability", "label", "crashes")
-    rows = side.agg(F.coalesce(F.sum("crashes"), F.lit(0)).cast("bigint").alias("rows"))
     prefix = "train" if train_side else "test"
-    return auc.crossJoin(rows).select(F.col("auc").alias(f"{prefix}_auc"), F.col("rows").alias(f"{prefix}_rows"))
+    return model.exact_auc(scored, "probability", "label", "crashes").select(
+        F.col("auc").alias(f"{prefix}_auc"), F.col("rows").alias(f"{prefix}_rows"))
 
 
 def holdout_auc(spark: SparkSession, tables_dir: str, seed: int = model.DEFAULT_SEED) -> DataFrame:
