@@ -72,6 +72,9 @@ JOBS = {
     "segment_hourly_speeds": streets.segment_hourly_speeds,
     "segment_speed_quantiles": streets.segment_speed_quantiles,
     "street_report_page": streets.street_report_page,
+    "segment_speed_trend": streets.segment_speed_trend,
+    "crash_hotspots": streets.crash_hotspots,
+    "street_risk_profile": streets.street_risk_profile,
     # wide-column report cells
     "segment_records": cells.segment_records,
     "camera_records": cells.camera_records,

@@ -133,3 +133,69 @@ def segment_speed_quantiles(readings: DataFrame, as_of: str, accuracy: int = 100
             .agg(F.count(F.lit(1)).alias("readings"), q.alias("q"))
             .select("segment_id", "readings", F.col("q")[0].cast("double").alias("median_speed"),
                     F.col("q")[1].cast("double").alias("p90_speed")))
+
+
+def crash_hotspots(history: DataFrame, cells_per_degree: int = 100) -> DataFrame:
+    """Crashes, injury crashes and injury rate per latitude/longitude grid cell over the whole history.
+
+    A cell is ``floor(coordinate * cells_per_degree)`` on each axis (about
+    1.1 km north-south at 100 per degree). Rows without readable coordinates
+    are left out. One two-phase aggregate: a cell holding a third of all
+    crashes still reaches the shuffle as one partial row per task.
+    """
+    from roadlens.functions.parsing import read_number
+    lat = read_number("latitude")
+    lon = read_number("longitude")
+    rows = history.where(lat.isNotNull() & lon.isNotNull())
+    scale = F.lit(float(cells_per_degree))
+    counts = rows.groupBy(F.floor(lat * scale).alias("lat_cell"), F.floor(lon * scale).alias("lon_cell")).agg(
+        F.count(F.lit(1)).alias("crashes"),
+        F.count_if(injury_label("injuries_total") == 1).alias("injury_crashes"))
+    return counts.withColumn("injury_rate", F.col("injury_crashes") / F.col("crashes"))
+
+
+def segment_speed_trend(readings: DataFrame, as_of: str) -> DataFrame:
+    """Per segment: mean moving speed in the last 7 days, in the 7 days before, and the change.
+
+    Copies are removed among the two weeks' readings only. A segment needs a
+    moving reading in either week; a week without one gives NULL.
+    """
+    weeks = (readings.where(in_period(F.col("observed_at"), as_of, "14 DAYS") & (F.col("speed") > 0))
+             .select("reading_id", "segment_id", "observed_at", "speed")
+             .distinct())
+    this_week = in_period(F.col("observed_at"), as_of, "7 DAYS")
+    out = weeks.groupBy("segment_id").agg(
+        F.avg(F.when(this_week, F.col("speed"))).alias("speed_this_week"),
+        F.avg(F.when(~this_week, F.col("speed"))).alias("speed_prior_week"),
+        F.count_if(this_week).alias("readings_this_week"),
+        F.count_if(~this_week).alias("readings_prior_week"))
+    return out.withColumn("speed_change", F.col("speed_this_week") - F.col("speed_prior_week"))
+
+
+def street_risk_profile(streets: DataFrame, history: DataFrame, readings: DataFrame, segments: DataFrame,
+                        violations: DataFrame, as_of: str) -> DataFrame:
+    """One row per listed street: last year's crashes and injury crashes, last month's mean moving speed,
+    and last year's camera violations.
+
+    Each source is reduced to one row per street before any join, so the
+    joins combine a few thousand rows however skewed the sources are.
+    """
+    t = parse_history_time("crash_date")
+    crashes = (history.where(in_period(t, as_of, "1 YEAR") & F.col("street_name").isNotNull())
+               .groupBy(F.col("street_name").alias("street"))
+               .agg(F.count(F.lit(1)).alias("crashes_year"),
+                    F.count_if(injury_label("injuries_total") == 1).alias("injury_crashes_year")))
+    month = (readings.where(in_period(F.col("observed_at"), as_of, "1 MONTH") & (F.col("speed") > 0))
+             .select("reading_id", "segment_id", "speed").distinct())
+    per_segment = month.groupBy("segment_id").agg(F.sum("speed").alias("s"), F.count(F.lit(1)).alias("n"))
+    speeds = (per_segment.join(segments.select("segment_id", "street"), "segment_id")
+              .groupBy("street").agg((F.sum("s") / F.sum("n")).alias("mean_speed_month")))
+    cams = (violations.where(date_in_period(F.col("violation_date"), as_of, "1 YEAR"))
+            .select("violation_row_id", "street", "violations").distinct()
+            .groupBy("street").agg(F.coalesce(F.sum("violations"), F.lit(0)).cast("bigint").alias("violations_year")))
+    base = streets.where(F.col("street").isNotNull()).select("street").distinct()
+    out = base.join(crashes, "street", "left").join(speeds, "street", "left").join(cams, "street", "left")
+    return out.select("street",
+                      F.coalesce("crashes_year", F.lit(0)).cast("bigint").alias("crashes_year"),
+                      F.coalesce("injury_crashes_year", F.lit(0)).cast("bigint").alias("injury_crashes_year"),
+                      "mean_speed_month", "violations_year")

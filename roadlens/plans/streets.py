@@ -44,6 +44,21 @@ def segment_speed_quantiles(spark: SparkSession, tables_dir: str, as_of: str = D
     return rep.segment_speed_quantiles(_table(spark, tables_dir, "segment_readings"), as_of)
 
 
+def segment_speed_trend(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return rep.segment_speed_trend(_table(spark, tables_dir, "segment_readings"), as_of)
+
+
+def crash_hotspots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rep.crash_hotspots(hist.history(spark, tables_dir))
+
+
+def street_risk_profile(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    return rep.street_risk_profile(_table(spark, tables_dir, "street_directory"), hist.history(spark, tables_dir),
+                                   _table(spark, tables_dir, "segment_readings"),
+                                   _table(spark, tables_dir, "road_segments"),
+                                   _table(spark, tables_dir, "camera_violations"), as_of)
+
+
 @dataclass
 class StreetReportPage:
     """The three tables of one street's report page."""
