@@ -21,7 +21,7 @@ def accepted_events(messages: DataFrame, watermark: str) -> DataFrame:
     return acc.withWatermark("event_time", watermark).dropDuplicatesWithinWatermark(POSITION)
 
 
-def daily_distinct_crashes(messages: DataFrame, watermark: str = "1 day", rsd: float = 0.01) -> DataFrame:
+def daily_distinct_crashes(messages: DataFrame, watermark: str = "2 days", rsd: float = 0.01) -> DataFrame:
     """Per load day: exact accepted messages and a HyperLogLog++ estimate of distinct crashes.
 
     The estimate's sketch is a few kilobytes per day whatever the volume, and
