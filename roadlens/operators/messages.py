@@ -54,7 +54,9 @@ def distinct_positions(messages: DataFrame) -> DataFrame:
     """One row per (partition, offset): re-landed copies of a position collapse.
 
     Copies of a position are equal in every column, so a plain ``distinct``
-    (a hash aggregate on the row) removes them exactly.
+    (a hash aggregate on the row) removes them exactly. On raw messages the
+    row is three small columns and one binary value, cheaper to hash than
+    the 22 decoded fields.
     """
     return messages.distinct()
 
@@ -100,7 +102,7 @@ def current_crashes(messages: DataFrame) -> DataFrame:
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Every accepted message (copies of a position once) as a 23-column record with position and load time."""
-    rows = distinct_positions(accepted(decode(messages)))
+    rows = accepted(decode(distinct_positions(messages)))
     return with_id(rows).select(*POSITION, "loaded_at", *STORE_COLUMNS)
 
 
@@ -139,7 +141,7 @@ def redelivery_profile(messages: DataFrame) -> DataFrame:
     comparing the smallest and largest value row (NULL equal to NULL) tells
     that in a two-phase aggregate.
     """
-    acc = distinct_positions(accepted(decode(messages)))
+    acc = accepted(decode(distinct_positions(messages)))
     row = _row(MESSAGE_FIELDS)
     per_crash = acc.groupBy("crash_record_id").agg(
         F.count(F.lit(1)).alias("deliveries"), F.min(row).alias("lo"), F.max(row).alias("hi"))
