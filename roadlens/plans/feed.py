@@ -7,12 +7,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.functions.encoding import condition_features, speed_bucket
-from roadlens.functions.parsing import format_report_time, join_address, parse_feed_time, read_int
-from roadlens.functions.periods import in_period
 from roadlens.operators import feed as fd
 from roadlens.operators import messages as msg
-from roadlens.schemas import FEATURES, MESSAGE_FIELDS
+from roadlens.operators.live import live_features, recent_live_crashes
+from roadlens.plans.model import train
+from roadlens.schemas import MESSAGE_FIELDS
 from roadlens.session import configure, scratch_path
 from roadlens.sources.store import CrashStore
 from roadlens.sources.tables import read_table, stream_files, table_path
@@ -113,13 +112,7 @@ def _fresh_table(prefix: str) -> str:
 
 def ingest_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the landed messages into a new crash store (checkpointed) and return its current rows."""
-    configure(spark)
-    work = work_dir or scratch_path(spark, "ingest")
-    store = CrashStore(spark, f"{work}/store", table=_fresh_table("crashes"))
-    query = start_ingest(read_message_stream(spark, table_path(tables_dir, "feed_messages")), store,
-                         f"{work}/quarantine", f"{work}/checkpoint")
-    query.awaitTermination()
-    return store.current()
+    return _ingested_store(spark, tables_dir, "ingest", work_dir).current()
 
 
 def feed_to_store(spark: SparkSession, tables_dir: str, work_dir: str | None = None, partitions: int = 16) -> DataFrame:
@@ -136,15 +129,6 @@ def feed_to_store(spark: SparkSession, tables_dir: str, work_dir: str | None = N
     return store.current()
 
 
-def live_features(current: DataFrame) -> DataFrame:
-    """The model's feature encoding applied to current crash rows (messages carry no device condition)."""
-    feats = condition_features({"device_condition": F.lit(None).cast("string")})
-    return current.select(
-        "crash_record_id", read_int("crash_hour").alias("crash_hour"),
-        *[feats[name] for name in FEATURES if name != "posted_speed_limit_int"],
-        speed_bucket("posted_speed_limit").alias("posted_speed_limit_int"))
-
-
 def _ingested_store(spark: SparkSession, tables_dir: str, name: str, work_dir: str | None = None) -> CrashStore:
     """Stream the landed messages into a new crash store and return it once they are all stored."""
     configure(spark)
@@ -160,10 +144,6 @@ def live_crash_features(spark: SparkSession, tables_dir: str, work_dir: str | No
     return live_features(_ingested_store(spark, tables_dir, "live_crash_features", work_dir).current())
 
 
-def crashes_by_hour_view(current: DataFrame) -> DataFrame:
-    return current.groupBy(read_int("crash_hour").alias("crash_hour")).agg(F.count(F.lit(1)).alias("crashes"))
-
-
 def stream_crashes_by_hour(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Current crashes per crash hour, kept up to date incrementally as messages stream in."""
     configure(spark)
@@ -173,14 +153,6 @@ def stream_crashes_by_hour(spark: SparkSession, tables_dir: str, work_dir: str |
     return latest_counts(spark, f"{work}/counts")
 
 
-def recent_live_crashes(current: DataFrame, as_of: str) -> DataFrame:
-    t = parse_feed_time("crash_date")
-    return current.where(in_period(t, as_of, "1 MONTH")).select(
-        "crash_record_id", format_report_time(t).alias("crash_date"), F.col("street_name").alias("street"),
-        join_address("street_number", "street_direction", "street_name").alias("address"),
-        "first_crash_type", "crash_type", F.col("main_cause").alias("prim_cause"), "damage")
-
-
 def live_recent_crashes(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     return recent_live_crashes(current_crashes(spark, tables_dir), as_of)
 
@@ -209,7 +181,6 @@ def live_incident_alerts(spark: SparkSession, tables_dir: str, work_dir: str | N
 
 def score_live_crashes(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Score every current crash from the live stream with the injury model trained on the history."""
-    from roadlens.plans.model import train
     trained = train(spark, tables_dir)
 
     current = _ingested_store(spark, tables_dir, "score_live_crashes", work_dir).current()
