@@ -46,8 +46,10 @@ def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> I
     entries = json.loads(state.get[0]) if state.exists else {}
     before = _newest(entries)
     for pdf in batches:
-        for partition, offset, loaded, hour in zip(pdf["msg_partition"], pdf["msg_offset"], pdf["loaded_micros"],
-                                                   pdf["crash_hour"]):
+        # Newest delivery per partition in this chunk (vectorised), then merged into the state.
+        newest = pdf.loc[pdf.groupby("msg_partition")["msg_offset"].idxmax()]
+        for partition, offset, loaded, hour in zip(newest["msg_partition"], newest["msg_offset"],
+                                                   newest["loaded_micros"], newest["crash_hour"]):
             p = str(int(partition))
             if p not in entries or int(offset) > entries[p][0]:
                 entries[p] = [int(offset), int(loaded), None if pd.isna(hour) else int(hour)]

@@ -15,22 +15,35 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadlens.operators.feed import messages as feed_messages
 
-# Offsets of one micro-batch start at batch_id * 2**32 in every partition.
-BATCH_OFFSET_STRIDE = 2 ** 32
+# Offsets: batch id, then the response's rank in the batch (by fetch time, then
+# response id), then the record's position in the response, in fixed bit fields.
+POSITION_BITS = 20
+RANK_BITS = 22
 
 
 def keyed_messages(responses: DataFrame, batch_id: int, partitions: int) -> DataFrame:
-    """Messages keyed by crash id, assigned to a topic partition by key hash, with per-partition offsets.
+    """Messages keyed by crash id, assigned to a topic partition by key hash, with increasing offsets.
 
-    A crash always maps to the same partition, so its deliveries keep their
-    publish order (fetch time, response id, position) in the offsets, the way
-    a partitioned log does.
+    A crash always maps to the same partition, and offsets grow with (fetch
+    time, response id, position), so a crash's deliveries keep their publish
+    order the way a partitioned log does. Offsets come from the rank of each
+    response within the batch, computed over response ids and fetch times
+    only, never from a window over the messages, so a hot crash or partition
+    adds no single-task step.
     """
-    msgs = feed_messages(responses).withColumn("key", F.col("crash_record_id"))
-    msgs = msgs.withColumn("msg_partition", F.pmod(F.xxhash64(F.coalesce("key", F.lit(""))), F.lit(partitions)).cast("int"))
-    order = Window.partitionBy("msg_partition").orderBy("fetched_at", "response_id", "position")
-    offset = F.lit(int(batch_id) * BATCH_OFFSET_STRIDE).cast("bigint") + F.row_number().over(order) - F.lit(1)
-    return (msgs.withColumn("msg_offset", offset.cast("bigint"))
+    ranks = (responses.select("response_id", "fetched_at")
+             .withColumn("response_rank",
+                         F.row_number().over(Window.orderBy("fetched_at", "response_id")).cast("bigint") - F.lit(1))
+             .select("response_id", "response_rank"))
+    msgs = feed_messages(responses).join(ranks, "response_id")
+    too_big = (F.col("position") >= F.lit(2 ** POSITION_BITS)) | (F.col("response_rank") >= F.lit(2 ** RANK_BITS))
+    offset = (F.lit(int(batch_id)).cast("bigint") * F.lit(2 ** (POSITION_BITS + RANK_BITS))
+              + F.col("response_rank") * F.lit(2 ** POSITION_BITS) + F.col("position").cast("bigint"))
+    return (msgs.withColumn("key", F.col("crash_record_id"))
+            .withColumn("msg_partition",
+                        F.pmod(F.xxhash64(F.coalesce("key", F.lit(""))), F.lit(partitions)).cast("int"))
+            .withColumn("msg_offset", F.when(too_big, F.raise_error(F.lit(
+                "a poll batch exceeds the offset layout: too many responses or records"))).otherwise(offset))
             .withColumn("loaded_at", F.col("fetched_at"))
             .withColumn("msg_value", F.encode("message", "UTF-8")))
 
