@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from roadlens.functions import json as js
 from roadlens.functions.binary import utf8_text
 from roadlens.functions.parsing import crash_uuid, is_blank, parse_feed_time
 from roadlens.schemas import MESSAGE_FIELDS, STORE_COLUMNS
@@ -22,24 +22,35 @@ POSITION = ["msg_partition", "msg_offset"]
 REJECT_REASONS = ["null_value", "empty", "malformed", "missing_id"]
 
 
+# Parse schema: the corrupt-record column catches text that is not one JSON
+# object (unparsable, arrays, scalars, null); the id stays a VARIANT so its
+# JSON type can be checked; the other 21 fields read as text (numbers by
+# their text, nested values as JSON text).
+_CORRUPT = "_corrupt_record"
+_PARSE_SCHEMA = T.StructType(
+    [T.StructField(_CORRUPT, T.StringType()), T.StructField("crash_record_id", T.VariantType())]
+    + [T.StructField(f, T.StringType()) for f in MESSAGE_FIELDS[1:]])
+
+
 def decode(messages: DataFrame) -> DataFrame:
     """Parse every message once and attach its reject ``reason`` (NULL when accepted) and 22 fields.
 
-    Field values are text: a JSON string as is, a number by its text; an
-    absent key or JSON null gives NULL; unknown keys are ignored.
+    One JSON pass per message: values are text (a JSON string as is, a
+    number by its text), an absent key or JSON null gives NULL, and unknown
+    keys are ignored.
     """
-    parsed = messages.select(*POSITION, "loaded_at", "msg_value",
-                             utf8_text("msg_value").alias("_text")).withColumn("_v", js.parse("_text"))
-    v = F.col("_v")
-    id_kind = js.field_kind(v, "crash_record_id")
-    id_text = js.field_text(v, "crash_record_id")
+    text = utf8_text("msg_value")
+    parsed = messages.select(*POSITION, "loaded_at", "msg_value", text.alias("_text")).withColumn(
+        "_j", F.from_json("_text", _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}))
+    raw_id = F.col("_j.crash_record_id")
+    id_text = F.try_variant_get(raw_id, "$", "string")
+    id_is_string = F.coalesce(F.schema_of_variant(raw_id) == F.lit("STRING"), F.lit(False))
     reason = (F.when(F.col("msg_value").isNull(), F.lit("null_value"))
               .when(is_blank("_text"), F.lit("empty"))
-              .when(~js.is_object(v), F.lit("malformed"))
-              .when(~F.coalesce((id_kind == F.lit("STRING")) & (F.length(id_text) > 0), F.lit(False)),
-                    F.lit("missing_id")))
-    return parsed.select(*POSITION, "loaded_at", reason.alias("reason"),
-                         *[js.field_text(v, f).alias(f) for f in MESSAGE_FIELDS])
+              .when(F.col("_j").isNull() | F.col(f"_j.{_CORRUPT}").isNotNull(), F.lit("malformed"))
+              .when(~id_is_string | (F.length(id_text) == 0), F.lit("missing_id")))
+    return parsed.select(*POSITION, "loaded_at", reason.alias("reason"), id_text.alias("crash_record_id"),
+                         *[F.col(f"_j.{f}").alias(f) for f in MESSAGE_FIELDS[1:]])
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

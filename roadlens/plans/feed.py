@@ -14,7 +14,7 @@ from roadlens.plans.model import train
 from roadlens.schemas import MESSAGE_FIELDS
 from roadlens.session import configure, scratch_path
 from roadlens.sources.store import CrashStore
-from roadlens.sources.tables import read_table, stream_files, table_path
+from roadlens.sources.tables import read_table, spread, stream_files, table_path
 from roadlens.sources.topic import read_message_stream
 from roadlens.streaming.ingest import start_ingest
 from roadlens.streaming.hourly import latest_counts, start_hourly_counts
@@ -27,12 +27,12 @@ DEFAULT_AS_OF = "2024-12-20 12:00:00"
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
-    return read_table(spark, tables_dir, "feed_messages")
+    return spread(read_table(spark, tables_dir, "feed_messages"))
 
 
 def _responses(spark: SparkSession, tables_dir: str, name: str = "feed_responses") -> DataFrame:
     configure(spark)
-    return read_table(spark, tables_dir, name)
+    return spread(read_table(spark, tables_dir, name))
 
 
 # ---- stream messages (batch reads of the landed topic) ----
