@@ -40,8 +40,13 @@ def decode(messages: DataFrame) -> DataFrame:
     keys are ignored.
     """
     text = utf8_text("msg_value")
-    parsed = messages.select(*POSITION, "loaded_at", "msg_value", text.alias("_text")).withColumn(
-        "_j", F.from_json("_text", _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"}))
+    parse = F.from_json("_text", _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+    # The parse runs inside a one-row generator: the optimizer pushes later
+    # filters (such as accepted/rejected) through plain projections by
+    # copying their expressions, which would parse every message again for
+    # each reference; it cannot push them through a generator.
+    parsed = messages.select(*POSITION, "loaded_at", "msg_value", text.alias("_text")).select(
+        "*", F.inline(F.array(F.struct(parse.alias("_j")))))
     raw_id = F.col("_j.crash_record_id")
     id_text = F.try_variant_get(raw_id, "$", "string")
     id_is_string = F.coalesce(F.schema_of_variant(raw_id) == F.lit("STRING"), F.lit(False))
