@@ -46,21 +46,21 @@ def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> I
     entries = json.loads(state.get[0]) if state.exists else {}
     before = _newest(entries)
     for pdf in batches:
-        # Newest delivery per partition in this chunk (vectorised), then merged into the state.
-        newest = pdf.loc[pdf.groupby("msg_partition")["msg_offset"].idxmax()]
-        for partition, offset, loaded, hour in zip(newest["msg_partition"], newest["msg_offset"],
-                                                   newest["loaded_micros"], newest["crash_hour"]):
+        # Most crashes bring a handful of rows per batch: a plain loop over the
+        # column arrays is cheaper here than any per-group pandas operation.
+        hours = pdf["crash_hour"].to_numpy(dtype=object, na_value=None)
+        for partition, offset, loaded, hour in zip(pdf["msg_partition"].to_numpy(), pdf["msg_offset"].to_numpy(),
+                                                   pdf["loaded_micros"].to_numpy(), hours):
             p = str(int(partition))
             if p not in entries or int(offset) > entries[p][0]:
-                entries[p] = [int(offset), int(loaded), None if pd.isna(hour) else int(hour)]
+                entries[p] = [int(offset), int(loaded), None if hour is None else int(hour)]
     after = _newest(entries)
     state.update((json.dumps(entries),))
-    rows = []
-    if before is None or before[2] != after[2]:
-        if before is not None:
-            rows.append((before[2], -1))
-        rows.append((after[2], 1))
-    yield pd.DataFrame(rows, columns=["crash_hour", "delta"]).astype({"crash_hour": "Int32", "delta": "int64"})
+    if before is not None and before[2] == after[2]:
+        return
+    hours_out = [after[2]] if before is None else [before[2], after[2]]
+    deltas = [1] if before is None else [-1, 1]
+    yield pd.DataFrame({"crash_hour": pd.array(hours_out, dtype="Int32"), "delta": deltas})
 
 
 def hour_deltas(messages: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadlens.operators.feed import messages as feed_messages
+from roadlens.sources.tables import spread
 
 # Offsets: batch id, then the response's rank in the batch (by fetch time, then
 # response id), then the record's position in the response, in fixed bit fields.
@@ -50,7 +51,7 @@ def keyed_messages(responses: DataFrame, batch_id: int, partitions: int) -> Data
 
 def publish_batch(responses: DataFrame, batch_id: int, topic_path: str, partitions: int) -> None:
     """Write one batch of messages to the topic folder, replacing that batch's files on retry."""
-    out = keyed_messages(responses, batch_id, partitions).select(
+    out = keyed_messages(spread(responses), batch_id, partitions).select(
         "msg_offset", "msg_partition", "loaded_at", "msg_value", "key", "response_id", "position")
     out.write.mode("overwrite").parquet(f"{topic_path.rstrip('/')}/batch={int(batch_id)}")
 
