@@ -19,7 +19,7 @@ from roadlens.sources.topic import read_message_stream
 from roadlens.streaming.ingest import start_ingest
 from roadlens.streaming.hourly import latest_counts, start_hourly_counts
 from roadlens.streaming.live import keyed_updates_writer, latest_per_key
-from roadlens.streaming.monitor import daily_distinct_crashes, incident_alerts
+from roadlens.streaming.monitor import daily_distinct_crashes, start_alerts
 from roadlens.streaming.poll import start_poll
 
 DEFAULT_AS_OF = "2024-12-20 12:00:00"
@@ -172,11 +172,9 @@ def live_incident_alerts(spark: SparkSession, tables_dir: str, work_dir: str | N
     """Stream the messages through the incident alert rules and return the alerts raised."""
     configure(spark)
     work = work_dir or scratch_path(spark, "live_incident_alerts")
-    alerts = incident_alerts(read_message_stream(spark, table_path(tables_dir, "feed_messages")))
-    query = (alerts.writeStream.format("parquet").option("path", f"{work}/alerts")
-             .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.parquet(f"{work}/alerts")
+    start_alerts(read_message_stream(spark, table_path(tables_dir, "feed_messages")), f"{work}/alerts",
+                 f"{work}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{work}/alerts").drop("batch")
 
 
 def score_live_crashes(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:

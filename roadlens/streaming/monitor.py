@@ -1,9 +1,10 @@
 """Monitors over the live message stream with bounded state.
 
-Both streams use ``loaded_at`` (topic time, which only moves forward within
-the topic) as event time with a watermark, so state for positions and days
-older than the watermark is dropped: an unbounded stream keeps a bounded
-amount of state.
+The daily distinct-crash monitor uses ``loaded_at`` (topic time, which only
+moves forward within the topic) as event time with a watermark, so state for
+positions and days older than the watermark is dropped: an unbounded stream
+keeps a bounded amount of state. Incident alerts look back over a bounded
+window of earlier alerts.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.parsing import join_address
 from roadlens.operators.messages import POSITION, accepted, decode
+from roadlens.sources.tables import spread
 
 
 def accepted_events(messages: DataFrame, watermark: str) -> DataFrame:
@@ -49,11 +51,48 @@ def alert_reasons() -> F.Column:
     return F.filter(F.array(*reasons), lambda r: r.isNotNull())
 
 
-def incident_alerts(messages: DataFrame, watermark: str = "7 days") -> DataFrame:
-    """One alert per crash (its first qualifying delivery within the watermark) as messages arrive."""
-    events = accepted_events(messages, watermark).withColumn("reasons", alert_reasons())
-    flagged = events.where(F.size("reasons") > 0).dropDuplicatesWithinWatermark(["crash_record_id"])
-    return flagged.select(
-        "crash_record_id", F.col("loaded_at").alias("alerted_at"), "crash_date", "street_name",
-        join_address("street_number", "street_direction", "street_name").alias("address"),
-        "first_crash_type", "crash_type", "reasons")
+def first_alerts(messages: DataFrame) -> DataFrame:
+    """Per crash: its earliest qualifying delivery among ``messages`` (load time, then partition, offset)."""
+    events = accepted(decode(messages)).withColumn("reasons", alert_reasons()).where(F.size("reasons") > 0)
+    payload = F.struct(F.col("loaded_at").alias("alerted_at"), "crash_date", "street_name",
+                       join_address("street_number", "street_direction", "street_name").alias("address"),
+                       "first_crash_type", "crash_type", "reasons")
+    return (events.groupBy("crash_record_id")
+            .agg(F.min_by(payload, F.struct("loaded_at", "msg_partition", "msg_offset")).alias("a"))
+            .select("crash_record_id", "a.*"))
+
+
+def alert_batch(batch: DataFrame, batch_id: int, path: str, lookback: str = "7 days") -> None:
+    """Raise alerts for one micro-batch and write them as that batch's folder of the alert log.
+
+    Crashes already alerted by an earlier batch within ``lookback`` of this
+    batch's first delivery are not alerted again. Only earlier batches are
+    consulted, so a retried batch rewrites the same alerts. Each batch's file
+    covers a narrow time range, so the lookback filter skips old files by
+    their statistics.
+    """
+    root = path.rstrip("/")
+    alerts = first_alerts(spread(batch))
+    earlier = _earlier_alerts(batch.sparkSession, root, batch_id)
+    if earlier is not None:
+        since = batch.select(F.min("loaded_at")).scalar() - F.expr(f"INTERVAL {lookback}")
+        recent = earlier.where(F.col("alerted_at") >= since).select("crash_record_id")
+        alerts = alerts.join(recent, "crash_record_id", "left_anti")
+    alerts.write.mode("overwrite").parquet(f"{root}/batch={int(batch_id)}")
+
+
+def _earlier_alerts(spark, root: str, batch_id: int) -> DataFrame | None:
+    try:
+        log = spark.read.parquet(root)
+    except Exception:
+        return None
+    return log.where(F.col("batch") < batch_id)
+
+
+def start_alerts(messages: DataFrame, path: str, checkpoint: str, lookback: str = "7 days",
+                 trigger: dict | None = None):
+    """Start the incident-alert stream over landed or Kafka messages."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        alert_batch(batch, batch_id, path, lookback)
+    return (messages.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())

@@ -229,3 +229,23 @@ def test_insert_records_aligns_columns(spark, tmp_path):
     assert len(rows) == 1 and rows[0].posted_speed_limit == "30" and rows[0].damage is None
     store.insert_records(spark.createDataFrame([("a", "35")], "crash_record_id string, posted_speed_limit string"), 1)
     assert store.current().first().posted_speed_limit == "35"
+
+
+def test_alerts_once_per_crash_across_batches(spark, tmp_path):
+    from roadlens.streaming.monitor import start_alerts
+    landing = str(tmp_path / "landing")
+    messages_df(spark, [record("a", first_crash_type="PEDESTRIAN"), record("b", crash_type="NO INJURY")]).write.parquet(
+        f"{landing}/f1")
+
+    def run():
+        start_alerts(read_message_stream(spark, landing + "/*"), str(tmp_path / "alerts"),
+                     str(tmp_path / "ckpt")).awaitTermination()
+
+    run()
+    # 'a' is delivered again and 'b' is revised into an injury crash.
+    messages_df(spark, [record("a", first_crash_type="PEDESTRIAN"),
+                        record("b", crash_type="INJURY AND / OR TOW DUE TO CRASH")], start=10).write.parquet(
+        f"{landing}/f2")
+    run()
+    alerts = {r.crash_record_id: list(r.reasons) for r in spark.read.parquet(str(tmp_path / "alerts")).collect()}
+    assert alerts == {"a": ["pedestrian"], "b": ["injury_or_tow"]}
