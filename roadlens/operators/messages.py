@@ -164,11 +164,3 @@ def redelivery_profile(messages: DataFrame) -> DataFrame:
     return per_crash.groupBy("deliveries").agg(
         F.count(F.lit(1)).alias("crashes"),
         F.count_if(~F.col("lo").eqNullSafe(F.col("hi"))).alias("changed_crashes"))
-
-
-def crashes_per_day(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Accepted messages per load day (exact) and an estimate of distinct crashes (HyperLogLog++)."""
-    acc = distinct_positions(accepted(decode(messages)).select(*POSITION, "loaded_at", "crash_record_id"))
-    return acc.groupBy(F.to_date("loaded_at").alias("load_date")).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.approx_count_distinct("crash_record_id", rsd).cast("double").alias("approx_crashes"))
