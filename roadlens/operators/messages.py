@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from roadlens.functions.binary import utf8_text
 from roadlens.functions.parsing import crash_uuid, is_blank, parse_feed_time
+from roadlens.operators.columns import with_computed
 from roadlens.schemas import MESSAGE_FIELDS, STORE_COLUMNS
 
 POSITION = ["msg_partition", "msg_offset"]
@@ -41,12 +42,9 @@ def decode(messages: DataFrame) -> DataFrame:
     """
     text = utf8_text("msg_value")
     parse = F.from_json("_text", _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
-    # The parse runs inside a one-row generator: the optimizer pushes later
-    # filters (such as accepted/rejected) through plain projections by
-    # copying their expressions, which would parse every message again for
-    # each reference; it cannot push them through a generator.
-    parsed = messages.select(*POSITION, "loaded_at", "msg_value", text.alias("_text")).select(
-        "*", F.inline(F.array(F.struct(parse.alias("_j")))))
+    # Parsed once per message even though the accepted/rejected filters
+    # downstream reference the result several times.
+    parsed = with_computed(messages.select(*POSITION, "loaded_at", "msg_value", text.alias("_text")), _j=parse)
     raw_id = F.col("_j.crash_record_id")
     id_text = F.try_variant_get(raw_id, "$", "string")
     id_is_string = F.coalesce(F.schema_of_variant(raw_id) == F.lit("STRING"), F.lit(False))

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from roadlens.functions.encoding import injury_label
 from roadlens.functions.parsing import format_report_time, join_address, parse_history_time
 from roadlens.functions.periods import date_in_period, in_period, instant, period_start
+from roadlens.operators.columns import with_computed
 
 # Segment-speed periods: output column -> horizon.
 SPEED_PERIODS = {"speed_month": "1 MONTH", "speed_week": "7 DAYS", "speed_day": "1 DAY", "speed_hour": "1 HOUR"}
@@ -83,8 +84,8 @@ def camera_totals(violations: DataFrame, as_of: str) -> DataFrame:
 
 def recent_crashes(history: DataFrame, as_of: str) -> DataFrame:
     """Every street's crashes in the month before ``as_of``; identical output rows appear once."""
-    t = parse_history_time("crash_date")
-    return (history.where(in_period(t, as_of, "1 MONTH"))
+    t = F.col("_t")
+    return (with_computed(history, _t=parse_history_time("crash_date")).where(in_period(t, as_of, "1 MONTH"))
             .select("crash_record_id",
                     format_report_time(t).alias("crash_date"),
                     F.col("street_name").alias("street"),
@@ -97,8 +98,9 @@ def recent_crashes(history: DataFrame, as_of: str) -> DataFrame:
 
 def street_crash_totals(history: DataFrame, as_of: str) -> DataFrame:
     """Per street: crashes in the last month, three months and year, and injury crashes in the year."""
-    t = parse_history_time("crash_date")
-    rows = history.where(F.col("street_name").isNotNull() & (t <= instant(as_of)))
+    t = F.col("_t")
+    rows = with_computed(history.select("street_name", "injuries_total", "crash_date"),
+                         _t=parse_history_time("crash_date")).where(F.col("street_name").isNotNull() & (t <= instant(as_of)))
     return rows.groupBy(F.col("street_name").alias("street")).agg(
         F.count_if(in_period(t, as_of, "1 MONTH")).alias("crashes_month"),
         F.count_if(in_period(t, as_of, "3 MONTHS")).alias("crashes_quarter"),
@@ -180,8 +182,10 @@ def street_risk_profile(streets: DataFrame, history: DataFrame, readings: DataFr
     Each source is reduced to one row per street before any join, so the
     joins combine a few thousand rows however skewed the sources are.
     """
-    t = parse_history_time("crash_date")
-    crashes = (history.where(in_period(t, as_of, "1 YEAR") & F.col("street_name").isNotNull())
+    t = F.col("_t")
+    crashes = (with_computed(history.select("street_name", "injuries_total", "crash_date"),
+                             _t=parse_history_time("crash_date"))
+               .where(in_period(t, as_of, "1 YEAR") & F.col("street_name").isNotNull())
                .groupBy(F.col("street_name").alias("street"))
                .agg(F.count(F.lit(1)).alias("crashes_year"),
                     F.count_if(injury_label("injuries_total") == 1).alias("injury_crashes_year")))
