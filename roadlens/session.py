@@ -53,7 +53,10 @@ def shared_dir(spark: SparkSession) -> str:
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
+        try:
+            base = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            base = None
     if not base:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
