@@ -11,7 +11,7 @@ from roadlens.operators import cleaning, model
 from roadlens.operators import profiles
 from roadlens.plans import history as hist
 
-from roadlens.session import configure, scratch_path
+from roadlens.session import configure, ensure_checkpoint_dir, scratch_path
 from roadlens.sources.history import read_cleaned, write_cleaned
 
 
@@ -31,6 +31,7 @@ def train_from_rows(rows: DataFrame, seed: int = model.DEFAULT_SEED) -> TrainedM
     them many times, and they survive the loss of any executor.
     """
     with_side = model.split(rows, seed)
+    ensure_checkpoint_dir(rows.sparkSession)
     pats = model.patterns(with_side, extra_keys=["is_train"]).checkpoint(eager=True)
     fitted = model.fit(pats.where("is_train"))
     return TrainedModel(fitted, pats, with_side)

@@ -67,3 +67,18 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared folder for one run's outputs."""
     return f"{shared_dir(spark)}/roadlens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint`` write to the session's shared folder and return that folder.
+
+    A ``spark.checkpoint.dir`` set after the context started is not picked up
+    by the context by itself; this points the context at it.
+    """
+    base = shared_dir(spark)
+    try:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(base)
+    except Exception:
+        pass
+    return base
