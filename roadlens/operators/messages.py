@@ -43,7 +43,7 @@ def decode(messages: DataFrame) -> DataFrame:
     text = utf8_text("msg_value")
     parse = F.from_json("_text", _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
     # Parsed once per message even though the accepted/rejected filters
-    # downstream reference the result several times.
+    # downstream use the result several times.
     parsed = with_computed(messages.select(*POSITION, "loaded_at", "msg_value", text.alias("_text")), _j=parse)
     raw_id = F.col("_j.crash_record_id")
     id_text = F.try_variant_get(raw_id, "$", "string")

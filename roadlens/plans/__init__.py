@@ -8,7 +8,7 @@ collected to the driver except model parameters and scalar totals.
 from importlib import resources
 
 
-def reference_sql(name: str) -> str | None:
+def expected_sql(name: str) -> str | None:
     """The DuckDB statement that states what job ``name`` returns, if one exists.
 
     The statements live beside the jobs as ``<name>.sql`` and read the landed
@@ -18,5 +18,5 @@ def reference_sql(name: str) -> str | None:
     return path.read_text() if path.is_file() else None
 
 
-def reference_sql_names() -> list[str]:
+def expected_sql_names() -> list[str]:
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql"))

@@ -13,7 +13,7 @@ from .conftest import tables
 
 
 def newton_fit(x, y, w=None, iters=50):
-    """Unpenalised logistic regression with an intercept by Newton's method (brute-force reference)."""
+    """Unpenalised logistic regression with an intercept by Newton's method (brute-force check)."""
     x1 = np.hstack([np.ones((x.shape[0], 1)), x])
     w = np.ones(len(y)) if w is None else w
     beta = np.zeros(x1.shape[1])
