@@ -12,7 +12,7 @@ from roadlens.operators import messages as msg
 from roadlens.operators.live import live_features, recent_live_crashes
 from roadlens.plans.model import train
 from roadlens.schemas import MESSAGE_FIELDS
-from roadlens.session import configure, scratch_path
+from roadlens.session import configure, scratch_path, stream_session
 from roadlens.sources.store import CrashStore
 from roadlens.sources.tables import read_table, spread, stream_files, table_path
 from roadlens.sources.topic import read_message_stream
@@ -117,7 +117,7 @@ def ingest_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = N
 
 def feed_to_store(spark: SparkSession, tables_dir: str, work_dir: str | None = None, partitions: int = 16) -> DataFrame:
     """The whole live path: responses -> keyed messages on the topic -> ingest stream -> crash store."""
-    configure(spark)
+    spark = stream_session(spark)
     work = work_dir or scratch_path(spark, "feed_to_store")
     responses = stream_files(spark, table_path(tables_dir, "feed_responses"), _responses(spark, tables_dir).schema)
     poll = start_poll(responses, f"{work}/topic", f"{work}/poll_checkpoint", partitions, {"availableNow": True})
@@ -131,7 +131,7 @@ def feed_to_store(spark: SparkSession, tables_dir: str, work_dir: str | None = N
 
 def _ingested_store(spark: SparkSession, tables_dir: str, name: str, work_dir: str | None = None) -> CrashStore:
     """Stream the landed messages into a new crash store and return it once they are all stored."""
-    configure(spark)
+    spark = stream_session(spark)
     work = work_dir or scratch_path(spark, name)
     store = CrashStore(spark, f"{work}/store", table=_fresh_table("crashes"))
     start_ingest(read_message_stream(spark, table_path(tables_dir, "feed_messages")), store,
@@ -146,7 +146,7 @@ def live_crash_features(spark: SparkSession, tables_dir: str, work_dir: str | No
 
 def stream_crashes_by_hour(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Current crashes per crash hour, kept up to date incrementally as messages stream in."""
-    configure(spark)
+    spark = stream_session(spark)
     work = work_dir or scratch_path(spark, "stream_crashes_by_hour")
     start_hourly_counts(spark, read_message_stream(spark, table_path(tables_dir, "feed_messages")),
                         f"{work}/counts", f"{work}/checkpoint").awaitTermination()
@@ -159,7 +159,7 @@ def live_recent_crashes(spark: SparkSession, tables_dir: str, as_of: str = DEFAU
 
 def distinct_crashes_per_day(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the messages through the daily distinct-crash monitor and return its final rows."""
-    configure(spark)
+    spark = stream_session(spark)
     work = work_dir or scratch_path(spark, "distinct_crashes_per_day")
     daily = daily_distinct_crashes(read_message_stream(spark, table_path(tables_dir, "feed_messages")))
     query = (daily.writeStream.outputMode("update").foreachBatch(keyed_updates_writer(f"{work}/daily"))
@@ -170,7 +170,7 @@ def distinct_crashes_per_day(spark: SparkSession, tables_dir: str, work_dir: str
 
 def live_incident_alerts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Stream the messages through the incident alert rules and return the alerts raised."""
-    configure(spark)
+    spark = stream_session(spark)
     work = work_dir or scratch_path(spark, "live_incident_alerts")
     start_alerts(read_message_stream(spark, table_path(tables_dir, "feed_messages")), f"{work}/alerts",
                  f"{work}/checkpoint").awaitTermination()

@@ -82,3 +82,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     except Exception:
         pass
     return base
+
+
+def stream_session(spark: SparkSession) -> SparkSession:
+    """A session for a bounded streaming run: same context and catalog, its own SQL settings.
+
+    A stream fixes its number of state partitions from
+    ``spark.sql.shuffle.partitions`` when its checkpoint is created; for runs
+    the jobs start themselves that number is the cluster's core count, so
+    each core holds one state partition, whatever the caller's session uses
+    for batch shuffles.
+    """
+    session = configure(spark.newSession())
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        session.conf.set("spark.sql.shuffle.partitions", str(cores))
+    except Exception:
+        pass
+    return session
