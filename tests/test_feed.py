@@ -249,3 +249,13 @@ def test_alerts_once_per_crash_across_batches(spark, tmp_path):
     run()
     alerts = {r.crash_record_id: list(r.reasons) for r in spark.read.parquet(str(tmp_path / "alerts")).collect()}
     assert alerts == {"a": ["pedestrian"], "b": ["injury_or_tow"]}
+
+
+def test_record_without_latitude_publishes_an_explicit_null(spark):
+    """A made-up feed body whose record lacks the latitude key."""
+    import json
+    body = json.dumps([{"crash_record_id": "a1", "longitude": "-87.6"}])
+    df = spark.createDataFrame([(1, T0, 200, body)], "response_id bigint, fetched_at timestamp_ntz, status_code int, body string")
+    message = json.loads(fd.messages(df).first().message)
+    assert list(message) == MESSAGE_FIELDS
+    assert message["latitude"] is None and message["longitude"] == "-87.6"

@@ -115,3 +115,16 @@ def test_history_jobs_survive_repartitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a.agg(F.sum("crashes")).first()[0] == 6000
+
+
+def test_quoted_lighting_value_in_a_csv_export(spark, tmp_path):
+    """A made-up two-row export whose lighting value holds a comma inside quotes."""
+    from roadlens.schemas import HISTORY_COLUMNS
+    header = ",".join(HISTORY_COLUMNS)
+    row = {c: "" for c in HISTORY_COLUMNS}
+    row.update(crash_record_id="x1", crash_date="01/02/2024 12:05:00 PM", posted_speed_limit="30",
+               lighting_condition='"DARKNESS, LIGHTED ROAD"', injuries_total="1")
+    (tmp_path / "export.csv").write_text(header + "\n" + ",".join(row[c] for c in HISTORY_COLUMNS) + "\n")
+    cleaned = cleaning.clean(read_history(spark, str(tmp_path))).first()
+    assert (cleaned.dark_with_light, cleaned.dark_no_light, cleaned.daylight) == (1, 0, 0)
+    assert cleaned.crash_date == "01/02/2024 12:05:00" and cleaned.injuries == 1
