@@ -259,3 +259,15 @@ def test_record_without_latitude_publishes_an_explicit_null(spark):
     message = json.loads(fd.messages(df).first().message)
     assert list(message) == MESSAGE_FIELDS
     assert message["latitude"] is None and message["longitude"] == "-87.6"
+
+
+def test_quarantine_is_a_catalog_table(spark, tmp_path):
+    from roadlens.streaming.ingest import quarantine_table
+    landing = str(tmp_path / "landing")
+    messages_df(spark, [record("a"), b"{bad", None]).write.parquet(f"{landing}/f1")
+    store = CrashStore(spark, str(tmp_path / "store"), table="crashes_quarantine_test")
+    start_ingest(read_message_stream(spark, landing + "/*"), store, str(tmp_path / "quarantine"),
+                 str(tmp_path / "ckpt")).awaitTermination()
+    table = quarantine_table(store, str(tmp_path / "quarantine"))
+    got = {r.msg_offset: r.reason for r in spark.table(table.name).collect()}
+    assert got == {1: "malformed", 2: "null_value"}
