@@ -271,3 +271,18 @@ def test_quarantine_is_a_catalog_table(spark, tmp_path):
     table = quarantine_table(store, str(tmp_path / "quarantine"))
     got = {r.msg_offset: r.reason for r in spark.table(table.name).collect()}
     assert got == {1: "malformed", 2: "null_value"}
+
+
+def test_compaction_bounds_reads_and_keeps_results(spark, tmp_path):
+    landing = str(tmp_path / "landing")
+    store = CrashStore(spark, str(tmp_path / "store"), table="crashes_autocompact_test")
+    files = [[record("a", damage="LOW"), record("b")], [record("a", damage="MID")], [record("c")],
+             [record("a", damage="HIGH")]]
+    for i, values in enumerate(files):
+        messages_df(spark, values, start=10 * i).write.parquet(f"{landing}/f{i}")
+        start_ingest(read_message_stream(spark, landing + "/*"), store, str(tmp_path / "quarantine"),
+                     str(tmp_path / "ckpt"), compact_every=2).awaitTermination()
+    cur = {r.crash_record_id: r.damage for r in store.current().collect()}
+    assert cur == {"a": "HIGH", "b": None, "c": None}
+    # After batches 0-1 and 2-3 were compacted, reads see one version per crash.
+    assert store.versions().count() == 3
