@@ -51,3 +51,24 @@ def test_no_cartesian_products_or_python_udfs(spark, name):
     text = plan_text(JOBS[name](spark, tables("sf0.001")), mode="simple")
     for bad in ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]:
         assert bad not in text, bad
+
+
+def test_spread_leaves_inputs_with_enough_splits_alone(spark):
+    from roadlens.sources.tables import spread
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 1000, 1, cores * 2)
+    assert "Exchange" not in plan_text(spread(wide), mode="simple")
+    narrow = spark.range(0, 1000, 1, 1)
+    assert "RoundRobinPartitioning" in plan_text(spread(narrow), mode="simple")
+
+
+def test_computed_columns_are_not_copied_into_filters(spark):
+    from pyspark.sql import functions as F
+
+    from roadlens.functions.parsing import parse_history_time
+    from roadlens.operators.columns import with_computed
+    df = spark.createDataFrame([("01/02/2024 12:05:00 PM",), ("junk",)], "crash_date string")
+    out = with_computed(df, t=parse_history_time("crash_date")).where(F.col("t").isNotNull()).select("t")
+    physical = plan_text(out, mode="simple").split("== Physical Plan ==")[-1]
+    assert physical.count("try_to_timestamp") == 1
+    assert out.count() == 1
