@@ -11,7 +11,7 @@ from roadlens.operators import feed as fd
 from roadlens.operators import messages as msg
 from roadlens.operators.live import live_features, recent_live_crashes
 from roadlens.plans.model import train
-from roadlens.schemas import MESSAGE_FIELDS
+from roadlens.schemas import MESSAGE_FIELDS, MESSAGE_SCHEMA
 from roadlens.session import configure, scratch_path, stream_session
 from roadlens.sources.store import CrashStore
 from roadlens.sources.tables import read_table, spread, stream_files, table_path
@@ -84,10 +84,27 @@ def feed_field_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fd.field_coverage(_responses(spark, tables_dir))
 
 
-def poll_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages for every fetched response, as the poller publishes them (batch form)."""
-    return fd.messages(_responses(spark, tables_dir)).select(
-        "response_id", "position", *MESSAGE_FIELDS, "message")
+def poll_feed(spark: SparkSession, tables_dir: str, work_dir: str | None = None, partitions: int = 16) -> DataFrame:
+    """Run the poll stream over the fetched responses and return what it published.
+
+    The stream (checkpointed, ``availableNow``) writes keyed messages to a
+    topic folder; the published rows are read back with their response id and
+    position, and each message's JSON gives the 22 fields again.
+    """
+    spark = stream_session(spark)
+    work = work_dir or scratch_path(spark, "poll_feed")
+    responses = stream_files(spark, table_path(tables_dir, "feed_responses"), _responses(spark, tables_dir).schema)
+    start_poll(responses, f"{work}/topic", f"{work}/checkpoint", partitions, {"availableNow": True}).awaitTermination()
+    published = spark.read.parquet(f"{work}/topic").select(
+        "response_id", "position", F.col("msg_value").cast("string").alias("message"))
+    return published.select("response_id", "position",
+                            F.from_json("message", MESSAGE_SCHEMA).alias("m"), "message").select(
+        "response_id", "position", *[F.col(f"m.{f}").alias(f) for f in MESSAGE_FIELDS], "message")
+
+
+def poll_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The messages the poller publishes for the landed responses, computed as a batch."""
+    return fd.messages(_responses(spark, tables_dir)).select("response_id", "position", *MESSAGE_FIELDS, "message")
 
 
 def backfill_store(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:

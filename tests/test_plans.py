@@ -16,7 +16,7 @@ from .conftest import tables
 # Jobs that start streams (or write tables) when called; their batch plans are covered elsewhere.
 STARTS_STREAMS_OR_WRITES = {"ingest_stream", "feed_to_store", "live_crash_features", "stream_crashes_by_hour",
                             "score_live_crashes", "distinct_crashes_per_day", "live_incident_alerts",
-                            "backfill_store", "clean_history", "analyse_cleaned"}
+                            "backfill_store", "clean_history", "analyse_cleaned", "poll_feed"}
 
 
 def plan_text(df, mode="formatted"):
