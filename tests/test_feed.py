@@ -286,3 +286,12 @@ def test_compaction_bounds_reads_and_keeps_results(spark, tmp_path):
     assert cur == {"a": "HIGH", "b": None, "c": None}
     # After batches 0-1 and 2-3 were compacted, reads see one version per crash.
     assert store.versions().count() == 3
+
+
+def test_store_reopened_over_its_path_sees_earlier_loads(spark, tmp_path):
+    path = str(tmp_path / "store")
+    first = CrashStore(spark, path, table="crashes_reopen_a").ensure()
+    first.insert_records(spark.createDataFrame([("a", "30"), ("b", "40")], "crash_record_id string, posted_speed_limit string"), 0)
+    # A catalog that has never seen the store (as after a restart) registers the loads again.
+    again = CrashStore(spark, path, table="crashes_reopen_b").ensure()
+    assert sorted(r.crash_record_id for r in again.current().collect()) == ["a", "b"]
