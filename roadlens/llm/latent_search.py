@@ -23,6 +23,8 @@ from roadlens.session import scratch_path
 
 WORD = re.compile(r"\w+")
 PASSAGE, STEP = 32, 16
+# Weight of a word that no benchmark item has, as a share of the median word's: in full, it would hide short items among other words.
+OTHER_WORDS = 0.3
 
 
 def words_of(text: str | None) -> list[str]:
@@ -161,29 +163,33 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 def _search(docs: DataFrame, passages: Passages, id_col: str, text_col: str, rank: int, cosine: float, copied: float, paraphrased: float,
             schema: str) -> DataFrame:
     spark = docs.sparkSession
-    texts = word_ids(docs, id_col, text_col, passages.words)
-    idf = inverse_frequencies(texts, len(passages.words) + 1)
+    coded = word_ids(docs, id_col, text_col, passages.words)
+    idf = inverse_frequencies(coded, len(passages.words) + 1)
     basis = (latent_basis(spark, passages, idf, rank) * idf[:, None]).astype(np.float32)
     targets = np.stack([basis[p].sum(axis=0) for p in passages.ids])
     targets /= np.maximum(np.linalg.norm(targets, axis=1, keepdims=True), 1e-12)
     fewest = min(int(np.ceil(paraphrased * len(t))) for t in passages.texts if len(t))
-    longest = max(map(len, passages.texts))
+    longest, other = max(map(len, passages.texts)), OTHER_WORDS * float(np.median(idf[1:]))
     shared = spark.sparkContext.broadcast((passages, basis, targets))
 
     def hits(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         passages, basis, targets = shared.value
+        texts, answers = [t.tolist() for t in passages.texts], [a.tolist() for a in passages.answers]
         for frame in frames:
             out = []
             for doc_id, data in zip(frame["doc_id"], frame["ids"]):
                 ids = np.frombuffer(data, "<u4").astype(np.int64)
+                words = ids.tolist()
                 best: dict[int, tuple[float, float]] = {}
-                for start, passage, near in candidates(ids, basis, targets, fewest, longest, cosine):
+                for start, passage, near in candidates(ids, basis, targets, fewest, longest, cosine, other):
                     item = passages.item[passage]
                     if best.get(item, (0.0,))[0] == 1:
                         continue
-                    text, answer = passages.texts[item].tolist(), passages.answers[item].tolist()
-                    around = ids[max(start - len(text), 0):start + PASSAGE + len(text)]
-                    around = around[around > 0].tolist()
+                    text, answer = texts[item], answers[item]
+                    around = words[max(start - len(text), 0):start + PASSAGE + len(text)]
+                    there = set(around)
+                    if sum(w in there for w in text) < paraphrased * len(text):
+                        continue  # so is any common subsequence
                     overlap = common_length(text, around) / len(text)
                     if overlap >= copied or overlap >= paraphrased and common_length(answer, around) >= copied * len(answer):
                         best[item] = max(best.get(item, (0.0, 0.0)), (overlap, near))
@@ -191,15 +197,16 @@ def _search(docs: DataFrame, passages: Passages, id_col: str, text_col: str, ran
             yield pd.DataFrame(out, columns=["doc", "item", "cosine", "overlap"]).astype({"doc": "Int64", "item": "Int64"}).set_axis(
                 [c.split()[0].strip("`") for c in schema.split(", ")], axis=1)
 
-    return texts.mapInPandas(hits, schema)
+    return coded.mapInPandas(hits, schema)
 
 
 def candidates(ids: np.ndarray, basis: np.ndarray, targets: np.ndarray, fewest: int, longest: int, cosine: float,
-               block: int = 1024) -> Iterator[tuple[int, int, float]]:
+               other: float, block: int = 1024) -> Iterator[tuple[int, int, float]]:
     """Starts of a text's passages with the benchmark passages they resemble, a bounded number of passages at a time.
 
     A passage with its surroundings must have ``fewest`` benchmark words, or no
-    common subsequence could be long enough.
+    common subsequence could be long enough. A word that the benchmark lacks adds
+    a direction of its own, of length ``other``.
     """
     known = np.concatenate([[0], np.cumsum(ids > 0)])
     starts = np.arange(0, max(len(ids) - STEP, 1), STEP)
@@ -208,10 +215,12 @@ def candidates(ids: np.ndarray, basis: np.ndarray, targets: np.ndarray, fewest:
     for k in range(0, len(starts), block):
         some = starts[k:k + block]
         low, high = some[0], min(some[-1] + PASSAGE, len(ids))
-        steps = np.add.reduceat(basis[ids[low:high]], np.arange(0, high - low, STEP), axis=0)
-        steps = np.concatenate([steps, np.zeros((1, steps.shape[1]), steps.dtype)])
+        cuts = np.arange(0, high - low, STEP)
+        steps = np.pad(np.add.reduceat(basis[ids[low:high]], cuts, axis=0), ((0, 1), (0, 0)))
+        others = np.pad(np.add.reduceat(ids[low:high] == 0, cuts, dtype=np.int64), (0, 1))
         at = (some - low) // STEP
         vectors = steps[at] + steps[at + 1]
-        near = (vectors @ targets.T) / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+        length = np.sqrt((vectors ** 2).sum(axis=1) + (others[at] + others[at + 1]) * other ** 2)
+        near = (vectors @ targets.T) / np.maximum(length, 1e-12)[:, None]
         for a, item in zip(*np.nonzero(near >= cosine)):
             yield int(some[a]), int(item), float(near[a, item])
