@@ -97,17 +97,19 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], id_
     ids. A category with one outcome only is given that outcome.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    known = labels.select(F.col(id_col).alias("id"), *(F.col(c).cast("int").alias(c) for c in categories)).dropna().dropDuplicates(["id"])
-    share = max_rows / max(known.count(), 1)
-    chosen = known.where(F.pmod(F.xxhash64("id", F.lit("fit")), F.lit(1_000_000)) < int(share * 1_000_000))
+    labelled = labels.select(F.col(id_col).alias("id"), *(F.col(c).cast("int").alias(c) for c in categories)).dropna().dropDuplicates(["id"])
+    share = max_rows / max(labelled.count(), 1)
+    chosen = labelled.where(F.pmod(F.xxhash64("id", F.lit("fit")), F.lit(1_000_000)) < int(share * 1_000_000))
     rows = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(chosen, "id")
             .withColumn("fold", F.pmod(F.xxhash64("id", F.lit("fold")), F.lit(folds)).cast("int")).checkpoint())
     features = {f: k for k, f in enumerate(choose_features(rows, categories, max_features))}
     size = max(len(features), 1)
 
+    known: dict[str, tuple[int, ...]] = {}  # travels empty; each task fills its own
+
     @F.udf(VectorUDT())
     def vector(text: str | None) -> SparseVector:
-        return Vectors.sparse(size, [(k, 1.0) for k in present_features(text, features, {})])
+        return Vectors.sparse(size, [(k, 1.0) for k in present_features(text, features, known)])
 
     data = rows.withColumn("present", vector("text")).drop("text").coalesce(docs.sparkSession.sparkContext.defaultParallelism).checkpoint()
     weights, earlier, bias = np.zeros((size, len(categories))), np.zeros((len(categories), len(categories))), np.zeros(len(categories))
