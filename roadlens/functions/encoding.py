@@ -65,7 +65,7 @@ def injury_label(c) -> Column:
 
 def speed_bucket(c) -> Column:
     """The posted speed limit read as a number, over 10, rounded down (bigint); NULL if unreadable."""
-    return F.floor(read_number(c) / F.lit(10.0)).cast("bigint")
+    return F.floor(read_number(c) / F.lit(10.0)).try_cast("bigint")
 
 
 def condition_features(source_columns: dict[str, Column] | None = None) -> dict[str, Column]:

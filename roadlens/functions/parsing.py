@@ -25,8 +25,15 @@ def _col(c) -> Column:
 
 
 def read_number(c) -> Column:
-    """Text read as a double; surrounding white space is ignored, junk gives NULL."""
-    return _col(c).try_cast("double")
+    """Text read as a double: decimal digits with an optional sign, point and exponent; all else gives NULL.
+
+    Surrounding white space is ignored. Names such as NaN and Infinity, and
+    type suffixes as in 30d, are not numbers here, nor are values too large for
+    a double.
+    """
+    plain = F.regexp_like(_col(c), F.lit(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"))
+    value = _col(c).try_cast("double")
+    return F.when(plain & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def read_int(c) -> Column:

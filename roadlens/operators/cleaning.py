@@ -11,11 +11,12 @@ from roadlens.schemas import CLEANED_COLUMNS, FEATURES, HISTORY_COLUMNS
 
 
 def select_history(df: DataFrame) -> DataFrame:
-    """Keep the twelve raw columns the cleaning uses, bound by name; a missing one is an error."""
-    missing = [c for c in HISTORY_COLUMNS if c not in df.columns]
+    """Keep the twelve raw columns the cleaning uses, bound by name in either case; a missing one is an error."""
+    found = {c.lower(): c for c in df.columns}
+    missing = [c for c in HISTORY_COLUMNS if c not in found]
     if missing:
         raise ValueError(f"history export lacks columns: {missing}")
-    return df.select(*HISTORY_COLUMNS)
+    return df.select(*[F.col(found[c]).alias(c) for c in HISTORY_COLUMNS])
 
 
 def clean(df: DataFrame) -> DataFrame:
@@ -40,12 +41,17 @@ def clean(df: DataFrame) -> DataFrame:
     return raw.select(*[cols[name].alias(name) for name in CLEANED_COLUMNS])
 
 
+def _no_speed_bucket():
+    """True where the speed limit gives no bucket that the model's int feature can hold."""
+    return F.col("posted_speed_limit_int").try_cast("int").isNull()
+
+
 def model_input(cleaned: DataFrame) -> DataFrame:
     """Modelling rows: crash id, the 13 features in model order (all int) and the label.
 
     Rows without a speed bucket are left out; ``count_excluded`` reports how many.
     """
-    return (cleaned.where(F.col("posted_speed_limit_int").isNotNull())
+    return (cleaned.where(~_no_speed_bucket())
             .select("crash_record_id",
                     *[F.col(c).cast("int").alias(c) for c in FEATURES],
                     F.col("injuries").alias("label")))
@@ -53,4 +59,4 @@ def model_input(cleaned: DataFrame) -> DataFrame:
 
 def count_excluded(cleaned: DataFrame) -> DataFrame:
     """One row: how many cleaned rows lack a speed bucket and so cannot be modelled."""
-    return cleaned.agg(F.count_if(F.col("posted_speed_limit_int").isNull()).alias("excluded_rows"))
+    return cleaned.agg(F.count_if(_no_speed_bucket()).alias("excluded_rows"))

@@ -41,16 +41,18 @@ def decode(messages: DataFrame) -> DataFrame:
     keys are ignored.
     """
     text = utf8_text("msg_value")
-    parse = F.from_json("_text", _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+    parse = F.from_json("_text", _PARSE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE", "allowSingleQuotes": "false"})
     # Parsed once per message even though the accepted/rejected filters
     # downstream use the result several times.
     parsed = with_computed(messages.select(*POSITION, "loaded_at", "msg_value", text.alias("_text")), _j=parse)
+    # A parser stops at the end of the first value; the text is one value only if an element after it is the second.
+    one_value = F.coalesce(F.json_array_length(F.concat(F.lit("["), "_text", F.lit(",0]"))) == 2, F.lit(False))
     raw_id = F.col("_j.crash_record_id")
     id_text = F.try_variant_get(raw_id, "$", "string")
     id_is_string = F.coalesce(F.schema_of_variant(raw_id) == F.lit("STRING"), F.lit(False))
     reason = (F.when(F.col("msg_value").isNull(), F.lit("null_value"))
               .when(is_blank("_text"), F.lit("empty"))
-              .when(F.col("_j").isNull() | F.col(f"_j.{_CORRUPT}").isNotNull(), F.lit("malformed"))
+              .when(F.col("_j").isNull() | F.col(f"_j.{_CORRUPT}").isNotNull() | ~one_value, F.lit("malformed"))
               .when(~id_is_string | (F.length(id_text) == 0), F.lit("missing_id")))
     return parsed.select(*POSITION, "loaded_at", reason.alias("reason"), id_text.alias("crash_record_id"),
                          *[F.col(f"_j.{f}").alias(f) for f in MESSAGE_FIELDS[1:]])

@@ -15,7 +15,11 @@ DEFAULT_AS_OF = "2024-12-20 12:00:00"
 
 
 def history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw export in ``tables_dir``, which may also be the path or glob of CSV exports themselves (``*.csv``)."""
     configure(spark)
+    if tables_dir.endswith(".csv"):
+        raw = read_history(spark, tables_dir)
+        return raw.toDF(*(c.lower() for c in raw.columns))
     return read_history(spark, table_path(tables_dir, "crash_history"))
 
 

@@ -29,7 +29,14 @@ def segment_speeds(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS
 def street_segment_report(spark: SparkSession, tables_dir: str, street: str = DEFAULT_STREET,
                           as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The segment speed rows of one street, matched exactly; an unknown street gives no rows."""
-    return rep.street_lookup(segment_speeds(spark, tables_dir, as_of), street)
+    return _street_speeds(spark, tables_dir, street, as_of)
+
+
+def _street_speeds(spark: SparkSession, tables_dir: str, street: str, as_of: str) -> DataFrame:
+    """Segment speeds from the readings of one street's segments."""
+    segments = rep.street_lookup(_table(spark, tables_dir, "road_segments"), street)
+    readings = _table(spark, tables_dir, "segment_readings").join(segments.select("segment_id"), "segment_id", "left_semi")
+    return rep.segment_speeds(readings, segments, as_of)
 
 
 def camera_totals(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_CAMERA_AS_OF) -> DataFrame:
@@ -76,19 +83,13 @@ def street_report(spark: SparkSession, tables_dir: str, street: str = DEFAULT_ST
     Each table filters its source on the street before aggregating, so the
     page reads only that street's rows (pushed down to the scans).
     """
-    readings = _table(spark, tables_dir, "segment_readings")
-    segments = _table(spark, tables_dir, "road_segments").where(f"street = '{_quote(street)}'")
-    seg = rep.segment_speeds(readings.join(segments.select("segment_id"), "segment_id", "left_semi"), segments, as_of)
+    seg = _street_speeds(spark, tables_dir, street, as_of)
     cams = rep.camera_totals(rep.street_lookup(_table(spark, tables_dir, "camera_violations"), street),
                              camera_as_of or as_of)
     crashes = rep.recent_crashes(rep.street_lookup(hist.history(spark, tables_dir), street, "street_name"), as_of)
     return StreetReportPage(street, seg, cams, crashes)
 
 
-def _quote(s: str) -> str:
-    return s.replace("\\", "\\\\").replace("'", "\\'")
-
-
 def street_report_page(spark: SparkSession, tables_dir: str, street: str = DEFAULT_STREET,
                        as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One street's report page as a single table: one row per page line, tagged by section.

@@ -14,6 +14,8 @@ REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # Strict casts; every lenient read goes through try_* functions instead.
     "spark.sql.ansi.enabled": "true",
+    # A feed record that repeats a key keeps the later value; its response stays readable.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 # Settings for throughput at scale; a caller may override them.

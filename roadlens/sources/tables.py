@@ -16,23 +16,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input that arrives in fewer splits than the session has cores.
-
-    Landed feed files can be few and small while parsing their JSON is
-    CPU-heavy; a round-robin repartition lets every core parse. Inputs that
-    already have enough splits (any large table) pass through untouched, so
-    no shuffle is added at scale.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the input as it is.
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
 def stream_files(spark: SparkSession, path: str, schema, fmt: str = "parquet", max_files_per_trigger: int | None = None):
     """A file stream over a landing location.
 

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.parsing import join_address
 from roadlens.operators.messages import POSITION, accepted, decode
-from roadlens.sources.tables import spread
 
 
 def accepted_events(messages: DataFrame, watermark: str) -> DataFrame:
@@ -72,7 +71,7 @@ def alert_batch(batch: DataFrame, batch_id: int, path: str, lookback: str = "7 d
     their statistics.
     """
     root = path.rstrip("/")
-    alerts = first_alerts(spread(batch))
+    alerts = first_alerts(batch)
     earlier = _earlier_alerts(batch.sparkSession, root, batch_id)
     if earlier is not None:
         since = batch.select(F.min("loaded_at")).scalar() - F.expr(f"INTERVAL {lookback}")

@@ -295,3 +295,26 @@ def test_store_reopened_over_its_path_sees_earlier_loads(spark, tmp_path):
     # A catalog that has never seen the store (as after a restart) registers the loads again.
     again = CrashStore(spark, path, table="crashes_reopen_b").ensure()
     assert sorted(r.crash_record_id for r in again.current().collect()) == ["a", "b"]
+
+
+def test_only_one_json_value_is_a_message(spark):
+    # Made-up messages: trailing text, two objects and single quotes are not one JSON object.
+    good, bad = ['{"crash_record_id":"a"}', ' {"crash_record_id":"a"}\n'], ['{"crash_record_id":"a"} junk', '{"crash_record_id":"a"}{}', "{'crash_record_id':'a'}"]
+    rows = [(0, k, None, bytearray(t.encode())) for k, t in enumerate(good + bad)]
+    messages = spark.createDataFrame(rows, "msg_partition int, msg_offset bigint, loaded_at timestamp_ntz, msg_value binary")
+    got = {r.msg_offset: r.reason for r in msg.decode(messages).collect()}
+    assert got == {0: None, 1: None, 2: "malformed", 3: "malformed", 4: "malformed"}
+
+
+def test_a_repeated_key_keeps_its_response(spark):
+    responses = spark.createDataFrame([(1, None, '[{"a":"1","a":"2"},{"a":"3"}]'), (2, None, '{"error":true}'), (3, None, '[{"a":')],
+                                      "response_id long, fetched_at timestamp_ntz, body string")
+    assert sorted((r.response_id, r.position) for r in fd.records(responses).collect()) == [(1, 0), (1, 1)]
+
+
+def test_upper_case_csv_export(spark, tmp_path):
+    from roadlens.plans.history import clean_history
+    from roadlens.schemas import HISTORY_COLUMNS
+    path = tmp_path / "export.csv"
+    path.write_text(",".join(c.upper() for c in HISTORY_COLUMNS) + "\n" + ",".join("30" if c == "posted_speed_limit" else "x" for c in HISTORY_COLUMNS) + "\n")
+    assert [r.posted_speed_limit_int for r in clean_history(spark, str(path)).collect()] == [3]

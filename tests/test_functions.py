@@ -2,6 +2,7 @@
 
 import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from roadlens.functions import encoding as enc
@@ -149,3 +150,10 @@ def test_period_edges(spark):
     df = spark.createDataFrame([(t,) for t in ts], "t timestamp_ntz")
     # A month before 31 March is 29 February (clamped): the start is excluded, as_of included.
     assert [r[0] for r in df.select(in_period(F.col("t"), as_of, "1 MONTH")).collect()] == [False, True, True, False]
+
+
+@pytest.mark.parametrize("text,bucket,injury", [("30", 3, 1), ("3e1", 3, 1), (" 35.5 ", 3, 1), ("NaN", None, 0), ("30d", None, 0),
+                                                ("Infinity", None, 0), ("0x1F", None, 0), ("1e400", None, 0)])
+def test_only_plain_numbers_are_read(spark, text, bucket, injury):
+    row = spark.createDataFrame([(text,)], "t string").select(enc.speed_bucket("t").alias("b"), enc.injury_label("t").alias("i")).first()
+    assert tuple(row) == (bucket, injury)

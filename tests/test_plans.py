@@ -53,15 +53,6 @@ def test_no_cartesian_products_or_python_udfs(spark, name):
         assert bad not in text, bad
 
 
-def test_spread_leaves_inputs_with_enough_splits_alone(spark):
-    from roadlens.sources.tables import spread
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, 1, cores * 2)
-    assert "Exchange" not in plan_text(spread(wide), mode="simple")
-    narrow = spark.range(0, 1000, 1, 1)
-    assert "RoundRobinPartitioning" in plan_text(spread(narrow), mode="simple")
-
-
 def test_computed_columns_are_not_copied_into_filters(spark):
     from pyspark.sql import functions as F
 
