@@ -72,7 +72,7 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     digest = sharded.select("doc_id", shards.text_size(F.col("text")).alias("size"),
                             F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"), "shard")
     return (shards.with_slots(digest, ["doc_id", "text_crc32"])
-            .select("doc_id", "size", "text_crc32", "law", "shard", F.col("slot").cast("int"), F.lit(None).cast("int").alias("grown_shard")))
+            .select("doc_id", "size", "text_crc32", "law", "shard", F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard")))
 
 
 def near_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
