@@ -90,6 +90,13 @@ def _row(cols: list[str]) -> Column:
     return F.struct(*[F.col(c) for c in cols])
 
 
+def newest_per_partition(records: DataFrame, payload: list[str] | None = None) -> DataFrame:
+    """The newest delivery of each crash on each topic partition, by offset."""
+    carried = _row(list(dict.fromkeys((payload or MESSAGE_FIELDS) + ["loaded_at", *POSITION])))
+    return (records.groupBy("crash_record_id", "msg_partition")
+            .agg(F.max_by(carried, F.col("msg_offset")).alias("r")).select("r.*"))
+
+
 def newest_per_crash(records: DataFrame, payload: list[str] | None = None) -> DataFrame:
     """The newest delivery of each crash.
 
@@ -100,15 +107,10 @@ def newest_per_crash(records: DataFrame, payload: list[str] | None = None) -> Da
     times never lands whole in one task. Copies of a position give the same
     answer, so no de-duplication pass is needed.
     """
-    payload = payload or MESSAGE_FIELDS
-    carried = list(dict.fromkeys(payload + ["loaded_at", "msg_partition", "msg_offset"]))
-    per_partition = (records.groupBy("crash_record_id", "msg_partition")
-                     .agg(F.max_by(_row(carried), F.col("msg_offset")).alias("r"))
-                     .select("r.*"))
-    newest = (per_partition.groupBy("crash_record_id")
-              .agg(F.max_by(_row(carried), F.struct("loaded_at", "msg_partition")).alias("r"))
-              .select("r.*"))
-    return newest
+    per_partition = newest_per_partition(records, payload)
+    return (per_partition.groupBy("crash_record_id")
+            .agg(F.max_by(_row(per_partition.columns), F.struct("loaded_at", "msg_partition")).alias("r"))
+            .select("r.*"))
 
 
 def current_crashes(messages: DataFrame) -> DataFrame:

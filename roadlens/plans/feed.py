@@ -18,8 +18,7 @@ from roadlens.sources.tables import read_table, stream_files, table_path
 from roadlens.sources.topic import read_message_stream
 from roadlens.streaming.ingest import start_ingest
 from roadlens.streaming.hourly import latest_counts, start_hourly_counts
-from roadlens.streaming.live import keyed_updates_writer, latest_per_key
-from roadlens.streaming.monitor import daily_distinct_crashes, start_alerts
+from roadlens.streaming.monitor import daily_distinct_crashes, start_alerts, start_daily_monitor
 from roadlens.streaming.poll import start_poll
 
 DEFAULT_AS_OF = "2024-12-20 12:00:00"
@@ -165,7 +164,7 @@ def stream_crashes_by_hour(spark: SparkSession, tables_dir: str, work_dir: str |
     """Current crashes per crash hour, kept up to date incrementally as messages stream in."""
     spark = stream_session(spark)
     work = work_dir or scratch_path(spark, "stream_crashes_by_hour")
-    start_hourly_counts(spark, read_message_stream(spark, table_path(tables_dir, "feed_messages")),
+    start_hourly_counts(read_message_stream(spark, table_path(tables_dir, "feed_messages")),
                         f"{work}/counts", f"{work}/checkpoint").awaitTermination()
     return latest_counts(spark, f"{work}/counts")
 
@@ -178,11 +177,9 @@ def distinct_crashes_per_day(spark: SparkSession, tables_dir: str, work_dir: str
     """Stream the messages through the daily distinct-crash monitor and return its final rows."""
     spark = stream_session(spark)
     work = work_dir or scratch_path(spark, "distinct_crashes_per_day")
-    daily = daily_distinct_crashes(read_message_stream(spark, table_path(tables_dir, "feed_messages")))
-    query = (daily.writeStream.outputMode("update").foreachBatch(keyed_updates_writer(f"{work}/daily"))
-             .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
-    return latest_per_key(spark, f"{work}/daily", ["load_date"])
+    start_daily_monitor(read_message_stream(spark, table_path(tables_dir, "feed_messages")), f"{work}/daily",
+                        f"{work}/checkpoint").awaitTermination()
+    return daily_distinct_crashes(spark, f"{work}/daily")
 
 
 def live_incident_alerts(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -1,112 +1,34 @@
-"""Live crash counts per crash hour, maintained incrementally from the message stream.
+"""Live crash counts per crash hour, kept up to date from the message stream.
 
-Each crash counts once, under the hour of its newest delivery. A small
-per-crash state (the newest offset, load time and hour seen on each topic
-partition) lives in Spark's checkpointed state store; when a micro-batch
-changes a crash's newest version, the job emits -1 for the old hour and +1
-for the new one. The sink adds a batch's deltas to the previous batch's
-counts and writes the result as that batch's snapshot, so a retried batch
-recomputes the same snapshot and a restart resumes from the checkpoint
-without double counting. Work per batch is proportional to the batch, not to
-the number of crashes seen so far.
+Each crash counts once, under the hour of its newest delivery. A micro-batch
+leaves the newest delivery of each of its crashes; the counts are taken over
+the newest of those, so a retried batch or a re-landed message changes nothing.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
 from roadlens.functions.parsing import read_int
-from roadlens.operators.messages import accepted, decode
-
-# The per-crash update function runs in Python workers; ship this module's
-# code with it so workers need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-DELTA_SCHEMA = "crash_hour int, delta long"
-STATE_SCHEMA = "partitions string"
-
-
-def _newest(entries: dict) -> tuple | None:
-    """The newest version across partitions: later load time, then greater partition."""
-    if not entries:
-        return None
-    partition = max(entries, key=lambda p: (entries[p][1], int(p)))
-    return entries[partition]
-
-
-def _update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    entries = json.loads(state.get[0]) if state.exists else {}
-    before = _newest(entries)
-    for pdf in batches:
-        # Most crashes bring a handful of rows per batch: a plain loop over the
-        # column arrays is cheaper here than any per-group pandas operation.
-        hours = pdf["crash_hour"].to_numpy(dtype=object, na_value=None)
-        for partition, offset, loaded, hour in zip(pdf["msg_partition"].to_numpy(), pdf["msg_offset"].to_numpy(),
-                                                   pdf["loaded_micros"].to_numpy(), hours):
-            p = str(int(partition))
-            if p not in entries or int(offset) > entries[p][0]:
-                entries[p] = [int(offset), int(loaded), None if hour is None else int(hour)]
-    after = _newest(entries)
-    state.update((json.dumps(entries),))
-    if before is not None and before[2] == after[2]:
-        return
-    hours_out = [after[2]] if before is None else [before[2], after[2]]
-    deltas = [1] if before is None else [-1, 1]
-    yield pd.DataFrame({"crash_hour": pd.array(hours_out, dtype="Int32"), "delta": deltas})
-
-
-def hour_deltas(messages: DataFrame) -> DataFrame:
-    """Per micro-batch: (hour, +1/-1) rows for crashes whose newest version moved to another hour."""
-    acc = accepted(decode(messages)).select(
-        "crash_record_id", "msg_partition", "msg_offset",
-        F.unix_micros(F.col("loaded_at").cast("timestamp")).alias("loaded_micros"),
-        read_int("crash_hour").alias("crash_hour"))
-    return acc.groupBy("crash_record_id").applyInPandasWithState(
-        _update, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-
-
-def counts_writer(spark: SparkSession, path: str):
-    """``foreachBatch`` sink: snapshot N = snapshot before N plus the deltas of batch N."""
-    root = path.rstrip("/")
+from roadlens.operators.messages import accepted, decode, newest_per_crash, newest_per_partition
+from roadlens.streaming.live import start_summaries
 
-    def write(deltas: DataFrame, batch_id: int) -> None:
-        batch_counts = deltas.groupBy("crash_hour").agg(F.sum("delta").alias("crashes"))
-        previous = _snapshot_before(spark, root, batch_id)
-        if previous is not None:
-            batch_counts = batch_counts.unionByName(previous)
-        merged = (batch_counts.groupBy("crash_hour").agg(F.sum("crashes").cast("bigint").alias("crashes"))
-                  .where(F.col("crashes") != 0))
-        merged.write.mode("overwrite").parquet(f"{root}/batch={int(batch_id)}")
-    return write
+HOUR = ["crash_record_id", "crash_hour"]
 
 
-def _snapshot_before(spark: SparkSession, root: str, batch_id: int) -> DataFrame | None:
-    try:
-        snaps = spark.read.parquet(root)
-    except Exception:
-        return None
-    earlier = snaps.where(F.col("batch") < batch_id)
-    last = earlier.select(F.max("batch")).first()[0]
-    if last is None:
-        return None
-    return earlier.where(F.col("batch") == last).select("crash_hour", "crashes")
+def newest_hours(messages: DataFrame, batch_id: int) -> DataFrame:
+    """The hour of each crash's newest delivery on each topic partition."""
+    hours = accepted(decode(messages)).withColumn("crash_hour", read_int("crash_hour"))
+    return newest_per_partition(hours, HOUR)
 
 
 def latest_counts(spark: SparkSession, path: str) -> DataFrame:
-    snaps = spark.read.parquet(path)
-    last = snaps.select(F.max("batch")).scalar()
-    return snaps.where(F.col("batch") == last).select("crash_hour", "crashes")
+    """Current crashes per crash hour, from all micro-batches so far."""
+    newest = newest_per_crash(spark.read.parquet(path), HOUR)
+    return newest.groupBy("crash_hour").agg(F.count(F.lit(1)).alias("crashes"))
 
 
-def start_hourly_counts(spark: SparkSession, messages: DataFrame, path: str, checkpoint: str,
-                        trigger: dict | None = None):
-    return (hour_deltas(messages).writeStream.foreachBatch(counts_writer(spark, path))
-            .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start())
+def start_hourly_counts(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    return start_summaries(messages, newest_hours, path, checkpoint, trigger)

@@ -1,38 +1,44 @@
-"""Monitors over the live message stream with bounded state.
+"""Monitors over the live message stream: distinct crashes per day, and incident alerts.
 
-The daily distinct-crash monitor uses ``loaded_at`` (topic time, which only
-moves forward within the topic) as event time with a watermark, so state for
-positions and days older than the watermark is dropped: an unbounded stream
-keeps a bounded amount of state. Incident alerts look back over a bounded
-window of earlier alerts.
+Both keep a summary of each micro-batch instead of state in the stream, so a
+message counts however late it arrives. A day's summary is a few kilobytes of
+sketch and one bit per message.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from roadlens.functions.parsing import join_address
-from roadlens.operators.messages import POSITION, accepted, decode
+from roadlens.operators.messages import accepted, decode
+from roadlens.streaming.live import read_written, start_summaries
 
+# Log2 of a sketch's registers; its relative error is about 0.8%.
+SKETCH_SIZE = 14
 
-def accepted_events(messages: DataFrame, watermark: str) -> DataFrame:
-    """Accepted messages with an event-time column; re-landed copies of a position dropped within the watermark."""
-    acc = accepted(decode(messages)).withColumn("event_time", F.col("loaded_at").cast("timestamp"))
-    return acc.withWatermark("event_time", watermark).dropDuplicatesWithinWatermark(POSITION)
 
+def daily_summary(messages: DataFrame, batch_id: int) -> DataFrame:
+    """Per load day, topic partition and range of offsets: a bit for each accepted message and a sketch of its crashes."""
+    events = accepted(decode(messages))
+    return (events.groupBy(F.to_date("loaded_at").alias("load_date"), "msg_partition",
+                           F.bitmap_bucket_number("msg_offset").alias("offsets"))
+            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("msg_offset")).alias("seen"),
+                 F.hll_sketch_agg("crash_record_id", SKETCH_SIZE).alias("crashes")))
 
-def daily_distinct_crashes(messages: DataFrame, watermark: str = "2 days", rsd: float = 0.01) -> DataFrame:
-    """Per load day: exact accepted messages and a HyperLogLog++ estimate of distinct crashes.
 
-    The estimate's sketch is a few kilobytes per day whatever the volume, and
-    a day's state is dropped once the watermark passes its end.
-    """
-    events = accepted_events(messages, watermark)
-    return (events.groupBy(F.window("event_time", "1 day").alias("day"))
-            .agg(F.count(F.lit(1)).alias("messages"),
-                 F.approx_count_distinct("crash_record_id", rsd).cast("double").alias("approx_crashes"))
-            .select(F.to_date(F.col("day.start")).alias("load_date"), "messages", "approx_crashes"))
+def daily_distinct_crashes(spark: SparkSession, path: str) -> DataFrame:
+    """Per load day: exact accepted messages, a re-landed one once, and an estimate of distinct crashes."""
+    ranges = (spark.read.parquet(path).groupBy("load_date", "msg_partition", "offsets")
+              .agg(F.bitmap_count(F.bitmap_or_agg("seen")).alias("messages"), F.hll_union_agg("crashes").alias("crashes")))
+    return ranges.groupBy("load_date").agg(
+        F.sum("messages").alias("messages"),
+        F.hll_sketch_estimate(F.hll_union_agg("crashes")).cast("double").alias("approx_crashes"))
+
+
+def start_daily_monitor(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    return start_summaries(messages, daily_summary, path, checkpoint, trigger)
 
 
 # Alert rules: reason -> (message field, values that raise it). Crashes that
@@ -61,37 +67,13 @@ def first_alerts(messages: DataFrame) -> DataFrame:
             .select("crash_record_id", "a.*"))
 
 
-def alert_batch(batch: DataFrame, batch_id: int, path: str, lookback: str = "7 days") -> None:
-    """Raise alerts for one micro-batch and write them as that batch's folder of the alert log.
+def start_alerts(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start the incident-alert stream over landed or Kafka messages: one alert per crash, ever.
 
-    Crashes already alerted by an earlier batch within ``lookback`` of this
-    batch's first delivery are not alerted again. Only earlier batches are
-    consulted, so a retried batch rewrites the same alerts. Each batch's file
-    covers a narrow time range, so the lookback filter skips old files by
-    their statistics.
+    A micro-batch's alerts leave out the crashes that earlier batches alerted;
+    of those only the ids are read. A retried batch raises the same alerts.
     """
-    root = path.rstrip("/")
-    alerts = first_alerts(batch)
-    earlier = _earlier_alerts(batch.sparkSession, root, batch_id)
-    if earlier is not None:
-        since = batch.select(F.min("loaded_at")).scalar() - F.expr(f"INTERVAL {lookback}")
-        recent = earlier.where(F.col("alerted_at") >= since).select("crash_record_id")
-        alerts = alerts.join(recent, "crash_record_id", "left_anti")
-    alerts.write.mode("overwrite").parquet(f"{root}/batch={int(batch_id)}")
-
-
-def _earlier_alerts(spark, root: str, batch_id: int) -> DataFrame | None:
-    try:
-        log = spark.read.parquet(root)
-    except Exception:
-        return None
-    return log.where(F.col("batch") < batch_id)
-
-
-def start_alerts(messages: DataFrame, path: str, checkpoint: str, lookback: str = "7 days",
-                 trigger: dict | None = None):
-    """Start the incident-alert stream over landed or Kafka messages."""
-    def run(batch: DataFrame, batch_id: int) -> None:
-        alert_batch(batch, batch_id, path, lookback)
-    return (messages.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"availableNow": True})).start())
+    def new_alerts(batch: DataFrame, batch_id: int) -> DataFrame:
+        earlier = read_written(batch.sparkSession, path, "crash_record_id string, batch bigint").where(F.col("batch") < batch_id)
+        return first_alerts(batch).join(earlier, "crash_record_id", "left_anti")
+    return start_summaries(messages, new_alerts, path, checkpoint, trigger)

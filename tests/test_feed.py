@@ -169,7 +169,7 @@ def test_hourly_counts_resume_without_double_counting(spark):
     landing = os.path.join(work, "landing")
     messages_df(spark, [record("a", crash_hour="1"), record("b", crash_hour="2")]).write.parquet(f"{landing}/f1")
     def run():
-        start_hourly_counts(spark, read_message_stream(spark, landing + "/*"), f"{work}/counts",
+        start_hourly_counts(read_message_stream(spark, landing + "/*"), f"{work}/counts",
                             f"{work}/ckpt").awaitTermination()
 
     run()
@@ -251,6 +251,23 @@ def test_alerts_once_per_crash_across_batches(spark, tmp_path):
     assert alerts == {"a": ["pedestrian"], "b": ["injury_or_tow"]}
 
 
+def test_late_files_and_old_alerts_still_count(spark, tmp_path):
+    """Made-up days 10, 0 and 11 arrive in that order, with one crash on each and a message that is landed twice."""
+    from datetime import timedelta
+    from roadlens.streaming.monitor import daily_distinct_crashes, start_alerts, start_daily_monitor
+    landing = str(tmp_path / "landing")
+    for k, day in enumerate([10, 0, 11]):
+        rows = messages_df(spark, [record("a", first_crash_type="PEDESTRIAN"), record(f"b{k}")], start=10 * k)
+        rows = rows.withColumn("loaded_at", F.lit(T0 + timedelta(days=day)).cast("timestamp_ntz"))
+        rows.union(rows.limit(1)).write.parquet(f"{landing}/f{k}")
+        stream = read_message_stream(spark, landing + "/*")
+        start_daily_monitor(stream, str(tmp_path / "daily"), str(tmp_path / "ckpt1")).awaitTermination()
+        start_alerts(stream, str(tmp_path / "alerts"), str(tmp_path / "ckpt2")).awaitTermination()
+    days = {(r.load_date - T0.date()).days: (r.messages, r.approx_crashes) for r in daily_distinct_crashes(spark, str(tmp_path / "daily")).collect()}
+    assert days == {0: (2, 2.0), 10: (2, 2.0), 11: (2, 2.0)}
+    assert [r.crash_record_id for r in spark.read.parquet(str(tmp_path / "alerts")).collect()] == ["a"]
+
+
 def test_record_without_latitude_publishes_an_explicit_null(spark):
     """A made-up feed body whose record lacks the latitude key."""
     import json
