@@ -15,7 +15,7 @@ from roadlens.schemas import MESSAGE_FIELDS, MESSAGE_SCHEMA
 from roadlens.session import configure, scratch_path, stream_session
 from roadlens.sources.store import CrashStore
 from roadlens.sources.tables import read_table, stream_files, table_path
-from roadlens.sources.topic import read_message_stream
+from roadlens.sources.topic import read_message_stream, to_folder
 from roadlens.streaming.ingest import start_ingest
 from roadlens.streaming.hourly import latest_counts, start_hourly_counts
 from roadlens.streaming.monitor import daily_distinct_crashes, start_alerts, start_daily_monitor
@@ -83,7 +83,7 @@ def feed_field_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fd.field_coverage(_responses(spark, tables_dir))
 
 
-def poll_feed(spark: SparkSession, tables_dir: str, work_dir: str | None = None, partitions: int = 16) -> DataFrame:
+def poll_feed(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Run the poll stream over the fetched responses and return what it published.
 
     The stream (checkpointed, ``availableNow``) writes keyed messages to a
@@ -93,19 +93,15 @@ def poll_feed(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
     spark = stream_session(spark)
     work = work_dir or scratch_path(spark, "poll_feed")
     responses = stream_files(spark, table_path(tables_dir, "feed_responses"), _responses(spark, tables_dir).schema)
-    start_poll(responses, f"{work}/topic", f"{work}/checkpoint", partitions, {"availableNow": True}).awaitTermination()
+    start_poll(responses, to_folder(f"{work}/topic"), f"{work}/checkpoint", {"availableNow": True}).awaitTermination()
     published = spark.read.parquet(f"{work}/topic").select(
-        "response_id", "position", F.col("msg_value").cast("string").alias("message"))
+        F.col("msg_partition").alias("response_id"), F.col("msg_offset").cast("int").alias("position"),
+        F.col("msg_value").cast("string").alias("message"))
     return published.select("response_id", "position",
                             F.from_json("message", MESSAGE_SCHEMA).alias("m"), "message").select(
         "response_id", "position", *[F.col(f"m.{f}").alias(f) for f in MESSAGE_FIELDS], "message")
 
 
-def poll_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The messages the poller publishes for the landed responses, computed as a batch."""
-    return fd.messages(_responses(spark, tables_dir)).select("response_id", "position", *MESSAGE_FIELDS, "message")
-
-
 def backfill_store(spark: SparkSession, tables_dir: str, store_path: str | None = None) -> DataFrame:
     """Insert the newest version of every crash in the landed responses into a crash store.
 
@@ -131,12 +127,12 @@ def ingest_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = N
     return _ingested_store(spark, tables_dir, "ingest", work_dir).current()
 
 
-def feed_to_store(spark: SparkSession, tables_dir: str, work_dir: str | None = None, partitions: int = 16) -> DataFrame:
+def feed_to_store(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """The whole live path: responses -> keyed messages on the topic -> ingest stream -> crash store."""
     spark = stream_session(spark)
     work = work_dir or scratch_path(spark, "feed_to_store")
     responses = stream_files(spark, table_path(tables_dir, "feed_responses"), _responses(spark, tables_dir).schema)
-    poll = start_poll(responses, f"{work}/topic", f"{work}/poll_checkpoint", partitions, {"availableNow": True})
+    poll = start_poll(responses, to_folder(f"{work}/topic"), f"{work}/poll_checkpoint", {"availableNow": True})
     poll.awaitTermination()
     store = CrashStore(spark, f"{work}/store", table=_fresh_table("crashes"))
     ingest = start_ingest(read_message_stream(spark, f"{work}/topic"), store, f"{work}/quarantine",

@@ -133,7 +133,7 @@ FEED_RECORD_FIELDS = [
 # Landed stream messages (a topic dump): position, topic time and raw bytes.
 MESSAGE_TABLE_SCHEMA = T.StructType([
     T.StructField("msg_offset", T.LongType()),
-    T.StructField("msg_partition", T.IntegerType()),
+    T.StructField("msg_partition", T.LongType()),
     T.StructField("loaded_at", T.TimestampNTZType()),
     T.StructField("msg_value", T.BinaryType()),
 ])

@@ -12,19 +12,21 @@ was late are not replayed.
 from __future__ import annotations
 
 import sys
+import time
 import urllib.error
 import urllib.request
 from datetime import datetime, timezone
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 # Readers run in Python workers; ship this module's code with them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SOURCE_NAME = "roadlens_http"
-RESPONSE_SCHEMA = "url string, poll bigint, fetched_at timestamp_ntz, status_code int, body string"
+RESPONSE_SCHEMA = "response_id bigint, url string, fetched_at timestamp_ntz, status_code int, body string"
 
 
 def _fetch(url: str, timeout: float) -> tuple[int | None, str | None]:
@@ -47,10 +49,10 @@ def _urls(options: dict) -> list[str]:
 
 
 class _FetchPartition(InputPartition):
-    def __init__(self, url: str, poll: int):
+    def __init__(self, url: str, response_id: int):
         super().__init__(url)
         self.url = url
-        self.poll = poll
+        self.response_id = response_id
 
 
 class _BatchReader(DataSourceReader):
@@ -59,37 +61,39 @@ class _BatchReader(DataSourceReader):
         self.timeout = float(options.get("timeout", "30"))
 
     def partitions(self):
-        return [_FetchPartition(u, 0) for u in self.urls]
+        return [_FetchPartition(u, k) for k, u in enumerate(self.urls)]
 
     def read(self, partition):
         status, body = _fetch(partition.url, self.timeout)
-        yield (partition.url, partition.poll, _now(), status, body)
+        yield (partition.response_id, partition.url, _now(), status, body)
 
 
 class _StreamReader(DataSourceStreamReader):
-    """Offsets count polls: every micro-batch is one more poll of every URL."""
+    """Every micro-batch fetches every URL once.
+
+    An offset is the time of a poll in microseconds, so a restarted stream goes
+    on after the offset its checkpoint holds. A response's id is that time plus
+    the URL's place in the list, which no later poll repeats.
+    """
 
     def __init__(self, options: dict):
         self.urls = _urls(options)
         self.timeout = float(options.get("timeout", "30"))
-        self.polls = 0
+        self.last = 0
 
     def initialOffset(self):
-        return {"poll": 0}
+        return {"polled_at": 0}
 
     def latestOffset(self):
-        self.polls += 1
-        return {"poll": self.polls}
+        self.last = max(time.time_ns() // 1000, self.last + len(self.urls))
+        return {"polled_at": self.last}
 
     def partitions(self, start, end):
-        return [_FetchPartition(u, int(end["poll"])) for u in self.urls]
+        return [_FetchPartition(u, int(end["polled_at"]) + k) for k, u in enumerate(self.urls)]
 
     def read(self, partition):
         status, body = _fetch(partition.url, self.timeout)
-        yield (partition.url, partition.poll, _now(), status, body)
-
-    def commit(self, end):
-        self.polls = max(self.polls, int(end["poll"]))
+        yield (partition.response_id, partition.url, _now(), status, body)
 
 
 class HttpFeedSource(DataSource):
@@ -116,11 +120,9 @@ def register(spark: SparkSession) -> None:
 def fetch_responses(spark: SparkSession, urls: list[str], first_response_id: int = 0,
                     timeout: float = 30.0) -> DataFrame:
     """Fetch every URL once, as landed responses: ``response_id`` counts up from ``first_response_id``."""
-    from pyspark.sql import functions as F
     register(spark)
-    fetched = (spark.read.format(SOURCE_NAME).option("urls", ",".join(urls)).option("timeout", str(timeout)).load())
-    ids = spark.createDataFrame([(u, first_response_id + i) for i, u in enumerate(urls)], "url string, response_id bigint")
-    return fetched.join(F.broadcast(ids), "url").select("response_id", "url", "fetched_at", "status_code", "body")
+    fetched = spark.read.format(SOURCE_NAME).option("urls", ",".join(urls)).option("timeout", str(timeout)).load()
+    return fetched.withColumn("response_id", F.col("response_id") + first_response_id)
 
 
 def poll_responses(spark: SparkSession, urls: list[str], timeout: float = 30.0) -> DataFrame:

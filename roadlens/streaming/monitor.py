@@ -13,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadlens.functions.parsing import join_address
 from roadlens.operators.messages import accepted, decode
-from roadlens.streaming.live import read_written, start_summaries
+from roadlens.sources.tables import read_written
+from roadlens.streaming.live import start_summaries
 
 # Log2 of a sketch's registers; its relative error is about 0.8%.
 SKETCH_SIZE = 14

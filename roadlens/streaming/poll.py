@@ -1,70 +1,48 @@
-"""Poll the crash feed: turn newly fetched responses into keyed messages on the topic.
+"""Poll the crash feed: fetch its pages on schedule, and turn newly fetched responses into keyed messages on the topic.
 
-The stream watches the folder fetched responses land in. With the default
+Two checkpointed streams share the folder that fetched responses land in, so
+a page is saved before anything is published from it. With the default
 ``processingTime='5 minutes'`` trigger a run that is missed (because the
 previous one ran long) is not replayed: the next run simply takes every
-response that landed since. Progress lives in the checkpoint, so a restart
-resumes with the first unpublished response.
+response that landed since.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadlens.operators.feed import messages as feed_messages
+from roadlens.sources.http import poll_responses
 
-# Offsets: batch id, then the response's rank in the batch (by fetch time, then
-# response id), then the record's position in the response, in fixed bit fields.
-POSITION_BITS = 20
-RANK_BITS = 22
+EVERY_FIVE_MINUTES = {"processingTime": "5 minutes"}
 
 
-def keyed_messages(responses: DataFrame, batch_id: int, partitions: int) -> DataFrame:
-    """Messages keyed by crash id, assigned to a topic partition by key hash, with increasing offsets.
+def keyed_messages(responses: DataFrame) -> DataFrame:
+    """One message per record, keyed by crash id.
 
-    A crash always maps to the same partition, and offsets grow with (fetch
-    time, response id, position), so a crash's deliveries keep their publish
-    order the way a partitioned log does. Offsets come from the rank of each
-    response within the batch, computed over response ids and fetch times
-    only, never from a window over the messages, so a hot crash or partition
-    adds no single-task step.
+    In a folder of messages every response is a partition of its own, and a
+    record's place in it is the offset. The store's order of versions (offset
+    within a partition, else load time, then partition) is then that of fetch
+    time, response id and position, even if an older response lands later.
     """
-    ranks = (responses.select("response_id", "fetched_at")
-             .withColumn("response_rank",
-                         F.row_number().over(Window.orderBy("fetched_at", "response_id")).cast("bigint") - F.lit(1))
-             .select("response_id", "response_rank"))
-    msgs = feed_messages(responses).join(ranks, "response_id")
-    too_big = (F.col("position") >= F.lit(2 ** POSITION_BITS)) | (F.col("response_rank") >= F.lit(2 ** RANK_BITS))
-    offset = (F.lit(int(batch_id)).cast("bigint") * F.lit(2 ** (POSITION_BITS + RANK_BITS))
-              + F.col("response_rank") * F.lit(2 ** POSITION_BITS) + F.col("position").cast("bigint"))
-    return (msgs.withColumn("key", F.col("crash_record_id"))
-            .withColumn("msg_partition",
-                        F.pmod(F.xxhash64(F.coalesce("key", F.lit(""))), F.lit(partitions)).cast("int"))
-            .withColumn("msg_offset", F.when(too_big, F.raise_error(F.lit(
-                "a poll batch exceeds the offset layout: too many responses or records"))).otherwise(offset))
-            .withColumn("loaded_at", F.col("fetched_at"))
-            .withColumn("msg_value", F.encode("message", "UTF-8")))
-
-
-def publish_batch(responses: DataFrame, batch_id: int, topic_path: str, partitions: int) -> None:
-    """Write one batch of messages to the topic folder, replacing that batch's files on retry."""
-    out = keyed_messages(responses, batch_id, partitions).select(
-        "msg_offset", "msg_partition", "loaded_at", "msg_value", "key", "response_id", "position")
-    out.write.mode("overwrite").parquet(f"{topic_path.rstrip('/')}/batch={int(batch_id)}")
+    return feed_messages(responses).select(
+        F.col("position").cast("bigint").alias("msg_offset"), F.col("response_id").cast("bigint").alias("msg_partition"),
+        F.col("fetched_at").alias("loaded_at"), F.encode("message", "UTF-8").alias("msg_value"),
+        F.col("crash_record_id").alias("key"))
 
 
-def _publisher(topic_path: str, partitions: int):
-    def publish(responses: DataFrame, batch_id: int) -> None:
-        publish_batch(responses, batch_id, topic_path, partitions)
-    return publish
+def start_fetch(spark: SparkSession, urls: list[str], landing: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start fetching every URL once per trigger; the responses land as Parquet files in ``landing``."""
+    return (poll_responses(spark, urls).writeStream.format("parquet").option("path", landing)
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or EVERY_FIVE_MINUTES)).start())
 
 
-def start_poll(responses: DataFrame, topic_path: str, checkpoint: str, partitions: int = 16,
+def start_poll(responses: DataFrame, publish: Callable[[DataFrame, int], None], checkpoint: str,
                trigger: dict | None = None) -> StreamingQuery:
-    """Start publishing messages for every response that lands in the watched folder."""
-    return (responses.writeStream
-            .foreachBatch(_publisher(topic_path, partitions))
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "5 minutes"})).start())
+    """Start publishing messages for every response that lands; ``publish`` is ``to_folder`` or ``to_kafka`` of ``sources.topic``."""
+    return (responses.writeStream.foreachBatch(lambda batch, batch_id: publish(keyed_messages(batch), batch_id))
+            .option("checkpointLocation", checkpoint).trigger(**(trigger or EVERY_FIVE_MINUTES)).start())

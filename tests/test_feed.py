@@ -12,7 +12,7 @@ from roadlens.operators import messages as msg
 from roadlens.plans import feed as feed_jobs
 from roadlens.schemas import MESSAGE_FIELDS, MESSAGE_TABLE_SCHEMA, STORE_COLUMNS
 from roadlens.sources.store import CrashStore
-from roadlens.sources.topic import read_message_stream
+from roadlens.sources.topic import read_message_stream, to_folder
 from roadlens.streaming.ingest import start_ingest
 
 from .conftest import tables
@@ -194,11 +194,16 @@ def test_fetch_and_poll_responses_from_urls(spark, tmp_path):
     msgs = fd.messages(fetched).collect()
     assert [(m.crash_record_id, m.street_alignment) for m in sorted(msgs, key=lambda m: m.position)] == [
         ("a1", "CURVE"), ("b2", None)]
-    out = str(tmp_path / "polled")
-    query = (poll_responses(spark, [page.as_uri()]).writeStream.format("parquet").option("path", out)
-             .option("checkpointLocation", str(tmp_path / "ckpt")).trigger(availableNow=True).start())
-    query.awaitTermination()
-    assert spark.read.parquet(out).where("status_code = 200").count() == 1
+    # Each bounded run over the same checkpoints fetches the page once more and publishes it.
+    from roadlens.streaming.poll import start_fetch, start_poll
+    now, landing, topic = {"availableNow": True}, str(tmp_path / "landing"), str(tmp_path / "topic")
+    for _ in range(3):
+        start_fetch(spark, urls, landing, str(tmp_path / "ckpt1"), now).awaitTermination()
+        landed = spark.readStream.schema(spark.read.parquet(landing).schema).parquet(landing)
+        start_poll(landed, to_folder(topic), str(tmp_path / "ckpt2"), now).awaitTermination()
+    published = spark.read.parquet(topic)
+    assert {r.key: r["count"] for r in published.groupBy("key").count().collect()} == {"a1": 3, "b2": 3}
+    assert published.select("msg_partition").distinct().count() == 3
 
 
 def test_poll_stream_publishes_each_response_once_across_restarts(spark, tmp_path):
@@ -209,7 +214,7 @@ def test_poll_stream_publishes_each_response_once_across_restarts(spark, tmp_pat
     responses.where("response_id % 2 = 0").write.parquet(f"{landing}/a")
     def run():
         stream = spark.readStream.schema(responses.schema).parquet(landing + "/*")
-        start_poll(stream, str(tmp_path / "topic"), str(tmp_path / "ckpt"), 4, {"availableNow": True}).awaitTermination()
+        start_poll(stream, to_folder(str(tmp_path / "topic")), str(tmp_path / "ckpt"), {"availableNow": True}).awaitTermination()
 
     run()
     responses.where("response_id % 2 = 1").write.parquet(f"{landing}/b")
@@ -217,7 +222,6 @@ def test_poll_stream_publishes_each_response_once_across_restarts(spark, tmp_pat
     topic = spark.read.parquet(str(tmp_path / "topic"))
     expected = fd.messages(responses)
     assert topic.count() == expected.count()
-    assert topic.select("response_id", "position").distinct().count() == expected.count()
     assert topic.select("msg_partition", "msg_offset").distinct().count() == expected.count()
 
 
@@ -305,6 +309,43 @@ def test_compaction_bounds_reads_and_keeps_results(spark, tmp_path):
     assert store.versions().count() == 3
 
 
+def test_sources_of_one_store_keep_their_loads(spark, tmp_path):
+    """A backfill, a stream, a compaction, and then a stream with a new checkpoint."""
+    store = CrashStore(spark, str(tmp_path / "store"), table="crashes_sources_test").ensure()
+    old = spark.createDataFrame([("old", T0), ("both", T0)], "crash_record_id string, at timestamp_ntz")
+    store.insert_records(old, load_id=0, loaded_at="at")
+
+    def ingest(name, values, start):
+        messages_df(spark, values, start=start).write.parquet(str(tmp_path / name / "f"))
+        start_ingest(read_message_stream(spark, str(tmp_path / name / "*")), store, str(tmp_path / "quarantine"),
+                     str(tmp_path / f"{name}-ckpt")).awaitTermination()
+        return {r.crash_record_id: r.damage for r in store.current().collect()}
+
+    assert ingest("one", [record("new"), record("both", damage="LOW")], 1) == {"old": None, "new": None, "both": "LOW"}
+    store.compact()
+    assert store.versions().count() == 3
+    assert ingest("two", [record("newer")], 10) == {"old": None, "new": None, "both": "LOW", "newer": None}
+    store.compact()
+    assert store.versions().count() == store.current().count() == 4
+    with pytest.raises(ValueError):
+        store.insert_records(old, load_id=0, loaded_at="at")
+
+
+def test_an_older_response_that_lands_later_does_not_win(spark, tmp_path):
+    """Made-up responses: the newer one lands first."""
+    from roadlens.streaming.poll import start_poll
+    store = CrashStore(spark, str(tmp_path / "store"), table="crashes_late_response_test")
+    schema = "response_id bigint, fetched_at timestamp_ntz, status_code int, body string"
+    for k, day, damage in [(2, 1, "NEW"), (1, 0, "OLD")]:
+        body = '[{"crash_record_id": "a", "damage": "%s"}]' % damage
+        spark.createDataFrame([(k, T0 + datetime.timedelta(days=day), 200, body)], schema).write.parquet(str(tmp_path / f"landing/{k}"))
+        responses = spark.readStream.schema(schema).parquet(str(tmp_path / "landing/*"))
+        start_poll(responses, to_folder(str(tmp_path / "topic")), str(tmp_path / "ckpt1"), {"availableNow": True}).awaitTermination()
+        start_ingest(read_message_stream(spark, str(tmp_path / "topic")), store, str(tmp_path / "quarantine"),
+                     str(tmp_path / "ckpt2")).awaitTermination()
+    assert [r.damage for r in store.current().collect()] == ["NEW"]
+
+
 def test_store_reopened_over_its_path_sees_earlier_loads(spark, tmp_path):
     path = str(tmp_path / "store")
     first = CrashStore(spark, path, table="crashes_reopen_a").ensure()
