@@ -82,10 +82,12 @@ def latent_basis(spark, passages: Passages, idf: np.ndarray, rank: int, rounds:
             total = np.zeros_like(basis)
             for frame in frames:
                 for ids in frame["ids"]:
-                    np.add.at(total, ids, np.outer(idf[ids], (idf[ids, None] * basis[ids]).sum(axis=0)))
+                    words, times = np.unique(ids, return_counts=True)
+                    weights = times * idf[words]
+                    total[words] += np.outer(weights, weights @ basis[words])
             yield pd.DataFrame({"total": [total.tobytes()]})
 
-        sums = sum(np.frombuffer(r.total).reshape(basis.shape) for r in rows.mapInPandas(product, "total binary").toLocalIterator())
+        sums = sum(np.frombuffer(r.total).reshape(basis.shape) for r in rows.mapInPandas(product, "total binary").collect())
         strength, turn = np.linalg.eigh(basis.T @ sums)
         basis = np.linalg.qr(sums @ turn[:, np.argsort(-strength)])[0]
     return basis[:, :max(rank - 16, 1) if rank > 16 else rank]
@@ -146,7 +148,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     """
     spark = docs.sparkSession
     answer = F.col(answer_col) if answer_col else F.lit(None).cast("string")
-    queries = benchmark.select(F.col(item_col).alias("id"), F.col(item_text).alias("text"), answer.alias("answer")).orderBy("id", "text").toLocalIterator()
+    queries = benchmark.select(F.col(item_col).alias("id"), F.col(item_text).alias("text"), answer.alias("answer"))
+    queries = queries.coalesce(1).sortWithinPartitions("id", "text").toLocalIterator()  # a job for each partition otherwise
     schema = f"`{id_col}` long, `{item_col}` long, cosine double, overlap double"
     found, items = [], []
     for query in [*queries, None]:
