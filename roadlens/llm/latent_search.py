@@ -72,11 +72,12 @@ def latent_basis(spark, passages: Passages, idf: np.ndarray, rank: int, rounds:
 
     A randomised SVD: a random block is multiplied by the matrix and its
     transpose on the executors, a share of the passages in each of ``parts``
-    tasks, and made orthonormal again after each round.
+    tasks, and made orthonormal again after each round. The driver gets
+    ``parts`` sums of the basis's size at once.
     """
     rank = min(rank + 16, len(passages.ids), len(idf))
     basis = np.linalg.qr(np.random.default_rng(5).standard_normal((len(idf), rank)))[0]
-    rows = spark.createDataFrame([(k, p.tolist()) for k, p in enumerate(passages.ids)], "k int, ids array<long>").repartition(parts, "k")
+    rows = spark.createDataFrame([(k, p.tolist()) for k, p in enumerate(passages.ids)], "k int, ids array<long>").repartition(parts)
     for _ in range(rounds):
         def product(frames: Iterator[pd.DataFrame], basis: np.ndarray = basis) -> Iterator[pd.DataFrame]:
             total = np.zeros_like(basis)
