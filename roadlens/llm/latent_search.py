@@ -12,13 +12,14 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadlens.llm.units import WORD_END, WordMemo
+from roadlens.llm.units import WORD_END
 from roadlens.session import scratch_path
 
 WORD = re.compile(r"\w+")
@@ -94,16 +95,25 @@ def latent_basis(spark, passages: Passages, idf: np.ndarray, rank: int, rounds:
     return basis[:, :max(rank - 16, 1) if rank > 16 else rank]
 
 
+def known_words(text: str, words: dict[str, int], block: int = 1 << 21) -> bytes:
+    """A text as word ids (32-bit, 0 for other words); a long one is split where words end, so it is never one list."""
+    parts, at = [], 0
+    while at < len(text):
+        cut = WORD_END.search(text, at + block)
+        end = cut.start() if cut else len(text)
+        parts.append(np.fromiter(map(words.get, WORD.findall(text[at:end].lower()), repeat(0)), "<u4").tobytes())
+        at = end
+    return b"".join(parts)
+
+
 def word_ids(docs: DataFrame, id_col: str, text_col: str, words: dict[str, int]) -> DataFrame:
-    """Each text as the benchmark's word ids (32-bit, 0 for other words), saved in the session's shared folder."""
+    """Each text as the benchmark's word ids, saved in the session's shared folder."""
     shared = docs.sparkSession.sparkContext.broadcast(words)
 
     @F.pandas_udf("binary")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        code = lambda new: {w: shared.value.get(w.lower(), 0).to_bytes(4, "little") for w in new}
-        memo = WordMemo(WORD, WORD_END, code, b"".join)
         for texts in batches:
-            yield pd.Series(list(memo.encode(texts)), dtype=object)
+            yield pd.Series([known_words(text, shared.value) for text in texts], dtype=object)
 
     path = scratch_path(docs.sparkSession, "word-ids")
     docs.select(F.col(id_col).alias("doc_id"), ids(F.coalesce(F.col(text_col), F.lit(""))).alias("ids")).write.option("compression", "zstd").parquet(path)
@@ -178,53 +188,68 @@ def _search(docs: DataFrame, passages: Passages, id_col: str, text_col: str, ran
 
     def hits(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         passages, basis, targets = shared.value
-        texts, answers = [t.tolist() for t in passages.texts], [a.tolist() for a in passages.answers]
+        items, answers = [t.tolist() for t in passages.texts], [a.tolist() for a in passages.answers]
+        # A common subsequence that is long enough has at least one of these words, an item's rarest.
+        rare = [set(sorted(t, key=lambda w: -idf[w])[:len(t) - int(paraphrased * len(t)) + 1]) for t in items]
         for frame in frames:
-            out = []
-            for doc_id, data in zip(frame["doc_id"], frame["ids"]):
-                ids = np.frombuffer(data, "<u4").astype(np.int64)
-                words = ids.tolist()
-                best: dict[int, tuple[float, float]] = {}
-                for start, passage, near in candidates(ids, basis, targets, fewest, longest, cosine, other):
-                    item = passages.item[passage]
-                    if best.get(item, (0.0,))[0] == 1:
-                        continue
-                    text, answer = texts[item], answers[item]
-                    around = words[max(start - len(text), 0):start + PASSAGE + len(text)]
-                    there = set(around)
-                    if sum(w in there for w in text) < paraphrased * len(text):
-                        continue  # so is any common subsequence
-                    overlap = common_length(text, around) / len(text)
-                    if overlap >= copied or overlap >= paraphrased and common_length(answer, around) >= copied * len(answer):
-                        best[item] = max(best.get(item, (0.0, 0.0)), (overlap, near))
-                out += [(doc_id, passages.item_ids[k], near, overlap) for k, (overlap, near) in best.items()]
+            texts = [np.frombuffer(data, "<u4") for data in frame["ids"]]
+            best: dict[tuple[int, int], tuple[float, float]] = {}
+            here, words, place, there = -1, [], -1, set()
+            for text, start, passage, near in candidates(texts, basis, targets, fewest, longest, cosine, other):
+                if text != here:
+                    here, words, place = text, texts[text].tolist(), -1
+                if start != place:
+                    place, there = start, set(words[max(start - longest, 0):start + PASSAGE + longest])
+                k = passages.item[passage]
+                if rare[k].isdisjoint(there) or best.get((text, k), (0.0,))[0] == 1:
+                    continue
+                item = items[k]
+                if sum(w in there for w in item) < paraphrased * len(item):
+                    continue  # so is any common subsequence
+                around = words[max(start - len(item), 0):start + PASSAGE + len(item)]
+                overlap = common_length(item, around) / len(item)
+                if overlap >= copied or overlap >= paraphrased and common_length(answers[k], around) >= copied * len(answers[k]):
+                    best[text, k] = max(best.get((text, k), (0.0, 0.0)), (overlap, near))
+            out = [(frame["doc_id"].iat[text], passages.item_ids[k], near, overlap) for (text, k), (overlap, near) in best.items()]
             yield pd.DataFrame(out, columns=["doc", "item", "cosine", "overlap"]).astype({"doc": "Int64", "item": "Int64"}).set_axis(
                 [c.split()[0].strip("`") for c in schema.split(", ")], axis=1)
 
     return coded.mapInPandas(hits, schema)
 
 
-def candidates(ids: np.ndarray, basis: np.ndarray, targets: np.ndarray, fewest: int, longest: int, cosine: float,
-               other: float, block: int = 1024) -> Iterator[tuple[int, int, float]]:
-    """Starts of a text's passages with the benchmark passages they resemble, a bounded number of passages at a time.
+def candidates(texts: list[np.ndarray], basis: np.ndarray, targets: np.ndarray, fewest: int, longest: int, cosine: float,
+               other: float, block: int = 2048) -> Iterator[tuple[int, int, int, float]]:
+    """Texts' passages (text, start) with the benchmark passages they resemble, a bounded number of passages at a time.
 
     A passage with its surroundings must have ``fewest`` benchmark words, or no
     common subsequence could be long enough. A word that the benchmark lacks adds
     a direction of its own, of length ``other``.
     """
-    known = np.concatenate([[0], np.cumsum(ids > 0)])
-    starts = np.arange(0, max(len(ids) - STEP, 1), STEP)
-    reach = known[np.minimum(starts + PASSAGE + longest, len(ids))] - known[np.maximum(starts - longest, 0)]
-    starts = starts[reach >= fewest]
-    for k in range(0, len(starts), block):
-        some = starts[k:k + block]
-        low, high = some[0], min(some[-1] + PASSAGE, len(ids))
-        cuts = np.arange(0, high - low, STEP)
-        steps = np.pad(np.add.reduceat(basis[ids[low:high]], cuts, axis=0), ((0, 1), (0, 0)))
-        others = np.pad(np.add.reduceat(ids[low:high] == 0, cuts, dtype=np.int64), (0, 1))
-        at = (some - low) // STEP
-        vectors = steps[at] + steps[at + 1]
-        length = np.sqrt((vectors ** 2).sum(axis=1) + (others[at] + others[at + 1]) * other ** 2)
-        near = (vectors @ targets.T) / np.maximum(length, 1e-12)[:, None]
-        for a, item in zip(*np.nonzero(near >= cosine)):
-            yield int(some[a]), int(item), float(near[a, item])
+    # All texts lie in one grid of steps, each followed by a blank step; id 0 adds nothing to a sum.
+    lengths = np.array([len(t) for t in texts], np.int64)
+    steps = -(-lengths // STEP)
+    first = np.concatenate([[0], np.cumsum(steps + 1)])
+    grid = np.zeros((first[-1], STEP), np.uint32)
+    for text, row in zip(texts, first):
+        grid.reshape(-1)[row * STEP:row * STEP + len(text)] = text
+    known = np.concatenate([[0], np.cumsum(grid.reshape(-1) > 0)])
+    owner = np.repeat(np.arange(len(texts)), np.maximum(steps - 1, 1))
+    at = np.arange(len(owner)) - np.searchsorted(owner, owner) + first[owner]
+    begin, end = first[owner] * STEP, first[owner] * STEP + lengths[owner]
+    reach = known[np.minimum(at * STEP + PASSAGE + longest, end)] - known[np.maximum(at * STEP - longest, begin)]
+    keep = reach >= fewest
+    owner, at, begin, end = owner[keep], at[keep], begin[keep], end[keep]
+    stop = np.minimum(at * STEP + PASSAGE, end)
+    others = stop - at * STEP - (known[stop] - known[at * STEP])
+    for k in range(0, len(at), block):
+        some = at[k:k + block]
+        rows = np.union1d(some, some + 1)
+        sums = basis[grid[rows, 0]]
+        for column in range(1, STEP):
+            sums += basis[grid[rows, column]]
+        place = np.searchsorted(rows, some)
+        vectors = sums[place] + sums[place + 1]
+        length = np.sqrt((vectors ** 2).sum(axis=1) + others[k:k + block] * other ** 2)
+        near = (vectors / np.maximum(length, 1e-12)[:, None].astype(np.float32)) @ targets.T
+        rows, found = np.nonzero(near >= cosine)
+        yield from zip(owner[k + rows].tolist(), (some[rows] * STEP - begin[k + rows]).tolist(), found.tolist(), near[rows, found].tolist())
