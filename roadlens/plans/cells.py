@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadlens.operators import cells as cl
 from roadlens.operators import reports as rep
@@ -42,8 +43,14 @@ def camera_display(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_street_cells(spark: SparkSession, tables_dir: str, as_of: str = st.DEFAULT_AS_OF,
-                       first_seq: int = 0) -> DataFrame:
-    """Cells for every street's segment speeds, camera totals and recent crashes as of one instant."""
+                       first_seq: int | None = None) -> DataFrame:
+    """Cells for every street's segment speeds, camera totals and recent crashes as of one instant.
+
+    Without ``first_seq`` they are numbered after the greatest stored cell, so
+    they win over all cells that the store holds.
+    """
+    if first_seq is None:
+        first_seq = (_cells(spark, tables_dir).agg(F.max("cell_seq")).first()[0] or 0) + 1
     segments = st.segment_speeds(spark, tables_dir, as_of)
     cameras = rep.camera_totals(read_table(spark, tables_dir, "camera_violations"), as_of)
     crashes = rep.recent_crashes(hist.history(spark, tables_dir), as_of)

@@ -48,6 +48,8 @@ def test_quantiles_within_rank_tolerance(spark):
 def test_report_cells_round_trip(spark):
     d = tables("sf0.01")
     cells = cell_jobs.build_street_cells(spark, d)
+    stored = spark.read.parquet(f"{d}/report_cells.parquet").agg({"cell_seq": "max"}).first()[0]
+    assert cells.agg({"cell_seq": "min"}).first()[0] > stored
     segs = st.segment_speeds(spark, d).select("street", "segment_id", "from_street", "to_street",
                                                 "traffic_direction", "speed_month", "speed_week", "speed_day",
                                                 "speed_hour", "speed_now")
