@@ -38,10 +38,10 @@ def templates(line: Column, leading: int = LEADING, fields: int = FIELDS) -> Col
     return F.element_at(F.transform(F.array(tokens), leaves), 1)
 
 
-def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_tokens: int = 4) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Drop every line whose template recurs across documents, except in the document with the smallest id that has it.
 
-    Only lines of ``min_tokens`` tokens or more count. Returns the rows and
+    Blank lines, of white space alone, always stay. Returns the rows and
     columns of ``docs`` with the remaining lines in ``text_col`` and their
     number dropped in ``dropped_lines`` (which replaces a column of that name).
     A document that loses all lines keeps an empty text. Null texts stay null.
@@ -52,7 +52,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     text = F.col("row")[text_col]
     rows = row.select("row", F.coalesce(F.col("row")[id_col].cast("long"), F.lit(2 ** 63 - 1)).alias("doc"), F.xxhash64(text).alias("source"))
     lines = (rows.select("doc", "source", F.posexplode(F.split(text, "\n")).alias("at", "line"))
-             .where(F.size(F.split(F.trim("line"), " ")) >= min_tokens)
+             .where(F.col("line").rlike(r"(?U)\S"))
              .select("doc", "source", "at", F.explode(templates(F.col("line"))).alias("template")))
     recurring = (lines.groupBy("template").agg(F.min("doc").alias("first_doc"), F.max("doc").alias("last_doc"))
                  .where("first_doc < last_doc").select("template", "first_doc"))

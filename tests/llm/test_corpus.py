@@ -102,10 +102,16 @@ def test_repeated_lines_are_dropped_after_their_first_document(spark):
     values = [f"own words of the first text\n{page}\nshort", f"{page.replace('12', '7')}\nanother text has other words\nshort",
               page.replace("monday", "friday"), None, "", "x\n" * 50 + page]
     got = {r.doc_id: (r.text, r.dropped_lines, r.shard) for r in line_templates.drop_repeated_lines(documents(spark, values)).collect()}
-    assert got == {0: (values[0], 0, "clash"), 1: ("another text has other words\nshort", 1, "clash"), 2: ("", 1, "clash"),
+    assert got == {0: (values[0], 0, "clash"), 1: ("another text has other words", 2, "clash"), 2: ("", 1, "clash"),
                    3: (None, 0, "clash"), 4: ("", 0, "clash"), 5: ("x\n" * 49 + "x", 1, "clash")}
 
 
+def test_short_lines_are_dropped_too_and_blank_ones_stay(spark):
+    values = ["All rights reserved.\n\n \t\n\u00a0\nPage 3\none two", "first\n\n \t\n\u00a0\nAll rights reserved.\nPage 14\none three"]
+    got = {r.doc_id: (r.text, r.dropped_lines) for r in line_templates.drop_repeated_lines(documents(spark, values)).collect()}
+    assert got == {0: (values[0], 0), 1: ("first\n\n \t\n\u00a0\none three", 2)}
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_words_give_the_whole_texts_tokens(name):
     rnd = random.Random(5)
