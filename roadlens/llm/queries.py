@@ -6,7 +6,7 @@ import os
 import zlib
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm import direct_codes, host_reputation, latent_search, line_templates, near_vectors, pieces, shards, simhash, token_counts, toxicity
@@ -86,15 +86,22 @@ def near_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def page_heading(text: Column) -> Column:
+    """The heading that a page made of ``text`` has: the first line in HTML's escapes, cut at 60 characters."""
+    heading = F.substring(F.substring_index(text, "\n", 1), 1, 60)
+    for plain, escaped in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&#x27;")):
+        heading = F.replace(heading, F.lit(plain), F.lit(escaped))
+    return F.trim(F.substring(heading, 1, 60))
+
+
 def labelled_pages(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``pages`` with ``bad``: 1 where the document taken from the page is labelled junk or toxic, 0 where it is neither.
 
-    A page's heading is the opening of its document. Where several documents
-    open alike, most of their labels decide.
+    A page's heading is the first line of its document. Where several documents
+    have the same, most of their labels decide.
     """
-    opening = F.trim(F.translate(F.substring("text", 1, 60), "\n", " "))
     outcome = F.greatest(1 - F.col("quality"), F.col("toxic"))
-    outcomes = (docs.select("doc_id", opening.alias("heading")).join(labels.select("doc_id", outcome.alias("bad")), "doc_id")
+    outcomes = (docs.select("doc_id", page_heading(F.col("text")).alias("heading")).join(labels.select("doc_id", outcome.alias("bad")), "doc_id")
                 .groupBy("heading").agg((F.avg("bad") > 0.5).cast("int").alias("bad")))
     heading = F.trim(F.regexp_extract("html", "<h1>([^<]*)</h1>", 1))
     return pages.select("page_id", "url", heading.alias("heading")).join(outcomes, "heading", "left").drop("heading")

@@ -7,7 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from roadlens.llm import direct_codes, host_reputation, latent_search, line_templates, near_vectors, pieces, shards, simhash, token_counts, toxicity
+from roadlens.llm import direct_codes, host_reputation, latent_search, line_templates, near_vectors, pieces, queries, shards, simhash, token_counts, toxicity
 from roadlens.llm.components import connected_components
 from roadlens.llm.units import load_tokenizer, tokenizer_memo
 
@@ -174,6 +174,15 @@ def test_hosts_lean_on_their_domain_and_rules_decide_first(spark):
     assert got[None] == got["no url"] == ("", "", None, "allow")
 
 
+def test_pages_get_the_labels_of_documents_that_open_with_their_heading(spark):
+    values = ["Short line\nand more text", 'Salt & "pepper" on <all> of the tables in the old house by the sea', "one long line " * 9, "Not labelled\nx"]
+    headings = ["Short line", "Salt &amp; &quot;pepper&quot; on &lt;all&gt; of the tables i", ("one long line " * 9)[:60], "Not labelled", "Short line and more text"]
+    pages = spark.createDataFrame([(k, "http://a.org/", f"<body><h1>{h}</h1></body>") for k, h in enumerate(headings)], "page_id long, url string, html string")
+    labels = spark.createDataFrame([(0, 0, 0), (1, 1, 1), (2, 1, 0)], "doc_id long, quality int, toxic int")
+    got = {r.page_id: r.bad for r in queries.labelled_pages(pages, documents(spark, values), labels).collect()}
+    assert got == {0: 1, 1: 1, 2: 0, 3: None, 4: None}
+
+
 def test_chain_on_held_out_labels(spark):
     values = texts(seed=7, n=600, words=60)
     rnd = random.Random(8)
