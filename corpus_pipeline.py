@@ -31,8 +31,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any benchmark passage."""
-    leaks = latent_search.find_passages(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    # Ids can be missing or repeat, so a document is known by its text as well.
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    leaks = latent_search.find_passages(keyed, read_table(spark, sf_dir, "benchmark"), id_col="_key")
+    return keyed.join(leaks.select("_key"), "_key", "left_anti").select(docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

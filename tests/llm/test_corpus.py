@@ -7,6 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from roadlens.llm import direct_codes, host_reputation, latent_search, line_templates, near_vectors, pieces, queries, shards, simhash, token_counts, toxicity
 from roadlens.llm.components import connected_components
 from roadlens.llm.units import load_tokenizer, tokenizer_memo
@@ -208,6 +209,14 @@ def test_benchmark_passages_are_found_and_clean_texts_left(spark):
     assert latent_search.find_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaking_documents_go_whatever_their_ids(spark, tmp_path):
+    passage = " ".join(f"w{j}" for j in range(30))
+    spark.createDataFrame([(0, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(None, f"begin {passage} end"), (None, "clean without an id"), (1, passage), (1, "clean with the same id"), (2, None)]
+    left = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path)).collect()
+    assert {tuple(r) for r in left} == {rows[1], rows[3], rows[4]} and len(left) == 3
+
+
 def brute_common(a, b):
     row = [0] * (len(b) + 1)
     for x in a:
