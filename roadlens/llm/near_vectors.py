@@ -35,13 +35,13 @@ def _unit(vectors: pd.Series) -> np.ndarray:
 
 
 def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", cosine: float = 0.95,
-                 tables: int = 16, hashes: int = 8, width: float = 1.5, seed: int = 7, size: int = 1024) -> DataFrame:
+                 tables: int = 40, hashes: int = 8, width: float = 1.5, seed: int = 7, size: int = 1024) -> DataFrame:
     """Link vectors whose cosine, in double precision, is ``cosine`` or more.
 
     Vectors of length one are hashed ``tables`` times; each hash quantises
     ``hashes`` random projections in steps of ``width``. Vectors that share a
-    bucket are compared exactly. With the defaults a pair at cosine 0.95 meets
-    with a chance of 0.98, closer ones with more.
+    bucket are compared exactly. With the defaults a pair at cosine 0.95
+    misses all common buckets with a chance of 0.00003, closer ones with less.
 
     Returns one row per input row: its id, ``n_links`` (other rows linked
     directly), ``component_id`` (smallest id reachable by links) and ``kept``

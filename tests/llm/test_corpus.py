@@ -75,7 +75,7 @@ def test_vectors_against_all_cosines(spark):
     vectors = [(c + rng.standard_normal(16) * s).tolist() for c in centres for s in (0, 0, 0.02, 0.05, 0.1)]
     odd = [None, [], [0.0] * 16, [float("nan")] * 16, [None] + [1.0] * 15, [1.0, 2.0]]
     rows = [(k, v, "x") for k, v in enumerate(vectors + odd)]
-    found = {r.vec_id: r for r in near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, vector string"), size=4, tables=40).collect()}
+    found = {r.vec_id: r for r in near_vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, vector string"), size=4).collect()}
     unit = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
     near = unit @ unit.T >= 0.95
     roots = roots_of(len(unit), [(i, j) for i, j in zip(*np.nonzero(near)) if i != j])
@@ -83,6 +83,14 @@ def test_vectors_against_all_cosines(spark):
     assert [found[k].component_id for k in range(len(rows))] == [*roots, *range(len(unit), len(rows))]
 
 
+def test_pairs_just_above_the_cosine_are_all_linked(spark):
+    rng = np.random.default_rng(11)
+    one, other = np.linalg.qr(rng.standard_normal((1000, 64, 2)))[0].transpose(2, 0, 1)
+    vectors = np.concatenate([one, 0.951 * one + np.sqrt(1 - 0.951 ** 2) * other])
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")
+    assert {(r.vec_id % 1000, r.component_id, r.n_links) for r in near_vectors.near_vectors(rows).collect()} == {(k, k, 1) for k in range(1000)}
+
+
 def test_shards_have_the_smallest_capacity_and_keep_copies(spark):
     values = texts(n=400) + ["copy " * 4000] * 3
     placed = shards.with_slots(shards.with_shards(documents(spark, values), 6), ["doc_id"]).collect()
