@@ -24,9 +24,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs.select("doc_id", "text"))
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    # Ids can be missing or repeat. The text's hash beside them tells groups apart; rows that agree in both are copies.
+    keyed = docs.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"), F.xxhash64("text").alias("content")))
+    groups = simhash.near_duplicates(keyed, id_col="_key")
+    kept = groups.where(F.col("_key") == F.col("component_id")).select("_key")
+    single = keyed.groupBy("_key").agg(F.min(F.struct(*docs.columns)).alias("_row"))
+    return single.join(kept, "_key", "left_semi").select("_row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

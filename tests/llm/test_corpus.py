@@ -217,6 +217,13 @@ def test_benchmark_passages_are_found_and_clean_texts_left(spark):
     assert latent_search.find_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_one_document_of_each_group_stays_whatever_their_ids(spark):
+    a, b, c, d, e = texts(seed=12, n=5)[:5]
+    rows = [(1, a, "x"), (1, a, "y"), (2, a, "x"), (None, a, "x"), (None, b, "x"), (None, b, "x"), (None, c, "x"), (3, d, "x"), (3, e, "x")]
+    left = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), "").collect()
+    assert sorted(map(tuple, left), key=str) == sorted([rows[0], rows[4], rows[6], rows[7], rows[8]], key=str)
+
+
 def test_leaking_documents_go_whatever_their_ids(spark, tmp_path):
     passage = " ".join(f"w{j}" for j in range(30))
     spark.createDataFrame([(0, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
