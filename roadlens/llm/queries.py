@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.llm import direct_codes, host_reputation, latent_search, line_templates, near_vectors, pieces, shards, simhash, token_counts, toxicity
+from roadlens.llm import direct_codes, host_reputation, latent_search, line_templates, near_vectors, pieces, quality, shards, simhash, source_divergence, token_counts, toxicity
 from roadlens.session import scratch_path
 from roadlens.sources.tables import read_table
 
@@ -117,3 +117,17 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's bytes and tokens, and whether it has more than 512 tokens."""
     counts = token_counts.count_tokens(read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality score, learned from four fifths of the labels; ``held_out`` marks the ids of the other fifth."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    voters = quality.fit_neighbours(docs, read_table(spark, tables_dir, "labels").where(~held_out))
+    scored = quality.score(docs.select("doc_id", "text"), voters)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every source of a language: how far each other source is from it, and the words that mark it."""
+    return source_divergence.compare_sources(read_table(spark, tables_dir, "documents"))
