@@ -23,7 +23,8 @@ from roadlens.session import ensure_checkpoint_dir
 # A word is a run of ASCII letters and characters beyond ASCII; only ASCII letters have their case changed.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b > 127 else 32 for b in range(256))
 SCALE = 1_000_000_000
-RUN = pa.schema([("lang", pa.string()), ("term", pa.binary()), ("source", pa.string()), ("n", pa.int64()), ("docs", pa.int64())])
+# Words come first: rows that differ early are sorted fast.
+RUN = pa.schema([("term", pa.binary()), ("lang", pa.string()), ("source", pa.string()), ("n", pa.int64()), ("docs", pa.int64())])
 POSTINGS = "lang string, term binary, n long, sources array<struct<source: string, n: long>>"
 
 
@@ -37,14 +38,14 @@ def _words(text: str, block: int = 1 << 20) -> Iterator[list[bytes]]:
         at = end
 
 
-def sorted_runs(docs: DataFrame, most_terms: int = 300_000, most_text: int = 1 << 26) -> DataFrame:
+def sorted_runs(docs: DataFrame, most_terms: int = 600_000, most_text: int = 1 << 26) -> DataFrame:
     """Counts of each word by language and source, as runs in word order; a run ends where its words or their text fill the block."""
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict = defaultdict(Counter)
         holders: dict = defaultdict(Counter)
 
         def run() -> pa.RecordBatch:
-            rows = sorted((lang, term, source, n, holders[lang, source][term]) for (lang, source), words in counts.items() for term, n in words.items())
+            rows = sorted((term, lang, source, n, holders[lang, source][term]) for (lang, source), words in counts.items() for term, n in words.items())
             counts.clear()
             holders.clear()
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), RUN.types)], schema=RUN) if rows else pa.RecordBatch.from_pylist([], RUN)
@@ -66,7 +67,7 @@ def sorted_runs(docs: DataFrame, most_terms: int = 300_000, most_text: int = 1 <
                     read = held = 0
         yield run()
 
-    return docs.select("lang", "source", "text").mapInArrow(runs, "lang string, term binary, source string, n long, docs long")
+    return docs.select("lang", "source", "text").mapInArrow(runs, "term binary, lang string, source string, n long, docs long")
 
 
 def _starts(table: pa.Table, names: list[str]) -> np.ndarray:
@@ -99,9 +100,9 @@ def merged_postings(runs: DataFrame, least_docs: int) -> DataFrame:
         for batch in batches:
             table = pa.concat_tables([held, pa.Table.from_batches([batch]).cast(RUN)])
             if len(table):
-                same = _starts(table, ["lang", "term", "source"])
+                same = _starts(table, RUN.names[:3])
                 sums = [pa.array(np.add.reduceat(table[c].to_numpy(), same)) for c in ("n", "docs")]
-                table = pa.table([*table.select(["lang", "term", "source"]).take(pa.array(same)).columns, *sums], schema=RUN)
+                table = pa.table([*table.select(RUN.names[:3]).take(pa.array(same)).columns, *sums], schema=RUN)
             last = _starts(table, ["lang", "term"])[-1] if len(table) else 0
             if last:
                 yield postings(table.slice(0, last))
@@ -109,7 +110,7 @@ def merged_postings(runs: DataFrame, least_docs: int) -> DataFrame:
         if len(held):
             yield postings(held)
 
-    return runs.repartition("lang", "term").sortWithinPartitions("lang", "term", "source").mapInArrow(merged, POSTINGS)
+    return runs.repartition("lang", "term").sortWithinPartitions(*RUN.names[:3]).mapInArrow(merged, POSTINGS)
 
 
 def share(count: Column, total: Column) -> Column:
