@@ -75,6 +75,9 @@ JOBS = {
     "segment_speed_trend": streets.segment_speed_trend,
     "crash_hotspots": streets.crash_hotspots,
     "street_risk_profile": streets.street_risk_profile,
+    "secondary_crashes": streets.secondary_crashes,
+    "crash_speed_impact": streets.crash_speed_impact,
+    "segment_crash_exposure": streets.segment_crash_exposure,
     # wide-column report cells
     "segment_records": cells.segment_records,
     "camera_records": cells.camera_records,

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadlens.operators import exposure, proximity
 from roadlens.operators import reports as rep
+from roadlens.operators.messages import current_crashes
 from roadlens.plans import history as hist
 from roadlens.session import configure
 from roadlens.sources.tables import read_table
@@ -66,6 +69,23 @@ def street_risk_profile(spark: SparkSession, tables_dir: str, as_of: str = DEFAU
                                    _table(spark, tables_dir, "camera_violations"), as_of)
 
 
+def secondary_crashes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Crashes within 2 hours and 1 mile of an earlier one."""
+    return proximity.secondary_crashes(hist.history(spark, tables_dir))
+
+
+def crash_speed_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per street: mean speed in the hour before and the hour after its live crashes."""
+    return proximity.crash_speed_impact(current_crashes(_table(spark, tables_dir, "feed_messages")), _table(spark, tables_dir, "segment_readings"),
+                                        _table(spark, tables_dir, "road_segments"))
+
+
+def segment_crash_exposure(spark: SparkSession, tables_dir: str, start: str = "2015-01-01", end: str = "2025-01-01") -> DataFrame:
+    """Crashes per million vehicle-miles on each road segment, from ``start`` until before ``end``."""
+    return exposure.segment_crash_exposure(hist.history(spark, tables_dir), *(_table(spark, tables_dir, t) for t in ("road_segments", "segment_addresses", "vehicle_counts")),
+                                           date.fromisoformat(start), date.fromisoformat(end))
+
+
 @dataclass
 class StreetReportPage:
     """The three tables of one street's report page."""
