@@ -57,6 +57,7 @@ JOBS = {
     "feed_field_coverage": feed.feed_field_coverage,
     "poll_feed": feed.poll_feed,
     "backfill_store": feed.backfill_store,
+    "store_changes": feed.store_changes,
     "ingest_stream": feed.ingest_stream,
     "feed_to_store": feed.feed_to_store,
     "live_crash_features": feed.live_crash_features,

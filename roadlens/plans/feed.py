@@ -7,12 +7,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlens.operators import changes as chg
 from roadlens.operators import feed as fd
 from roadlens.operators import messages as msg
 from roadlens.operators.live import live_features, recent_live_crashes
 from roadlens.plans.model import train
-from roadlens.schemas import MESSAGE_FIELDS, MESSAGE_SCHEMA
+from roadlens.schemas import MESSAGE_FIELDS, MESSAGE_SCHEMA, STORE_COLUMNS
 from roadlens.session import configure, scratch_path, stream_session
+from roadlens.sources.keyed import Upsert, send_changes, to_files
 from roadlens.sources.store import CrashStore
 from roadlens.sources.tables import read_table, stream_files, table_path
 from roadlens.sources.topic import read_message_stream, to_folder
@@ -116,6 +118,20 @@ def backfill_store(spark: SparkSession, tables_dir: str, store_path: str | None
     return store.current()
 
 
+def store_changes(spark: SparkSession, tables_dir: str, upsert: Upsert | None = None, since: str | None = None) -> DataFrame:
+    """Send each day's new and changed crashes to a keyed store and return them.
+
+    ``upsert`` is ``to_store`` or ``to_files`` of ``sources.keyed``; without it
+    the rows go to files in a new folder under the shared one. The changes are saved before
+    the first one is sent, partitioned by day.
+    """
+    work = scratch_path(spark, "store_changes")
+    chg.store_changes(_messages(spark, tables_dir)).hint("rebalance", "load_date").write.partitionBy("load_date").parquet(f"{work}/changes")
+    changes = spark.read.parquet(f"{work}/changes").select("load_date", "change", *STORE_COLUMNS)
+    send_changes(changes, upsert or to_files(f"{work}/target"), since)
+    return changes
+
+
 # ---- streams ----
 
 def _fresh_table(prefix: str) -> str:
