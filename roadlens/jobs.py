@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import argparse
 
-from roadlens.plans import cells, feed, history, model, streets
+from roadlens.plans import cells, feed, history, model, risk, streets
 
 JOBS = {
     # raw history export
@@ -76,6 +76,9 @@ JOBS = {
     "segment_speed_trend": streets.segment_speed_trend,
     "crash_hotspots": streets.crash_hotspots,
     "street_risk_profile": streets.street_risk_profile,
+    "street_excess_injuries": risk.street_excess_injuries,
+    "unified_crashes": risk.unified_crashes,
+    "ingest_congestion": feed.ingest_congestion,
     "secondary_crashes": streets.secondary_crashes,
     "crash_speed_impact": streets.crash_speed_impact,
     "segment_crash_exposure": streets.segment_crash_exposure,

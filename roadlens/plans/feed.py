@@ -18,6 +18,7 @@ from roadlens.sources.keyed import Upsert, send_changes, to_files
 from roadlens.sources.store import CrashStore
 from roadlens.sources.tables import read_table, stream_files, table_path
 from roadlens.sources.topic import read_message_stream, to_folder
+from roadlens.streaming.congestion import read_congestion_readings, start_congestion_ingest
 from roadlens.streaming.ingest import start_ingest
 from roadlens.streaming.hourly import latest_counts, start_hourly_counts
 from roadlens.streaming.monitor import daily_distinct_crashes, start_alerts, start_daily_monitor
@@ -134,6 +135,15 @@ def store_changes(spark: SparkSession, tables_dir: str, upsert: Upsert | None =
 
 # ---- streams ----
 
+def ingest_congestion(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Stream the landed congestion responses into a table of speed readings and return its rows."""
+    spark = stream_session(spark)
+    work = work_dir or scratch_path(spark, "ingest_congestion")
+    responses = stream_files(spark, table_path(tables_dir, "congestion_responses"), _responses(spark, tables_dir, "congestion_responses").schema)
+    start_congestion_ingest(responses, f"{work}/readings", f"{work}/checkpoint").awaitTermination()
+    return read_congestion_readings(spark, f"{work}/readings")
+
+
 def _fresh_table(prefix: str) -> str:
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
 
@@ -200,7 +210,7 @@ def live_incident_alerts(spark: SparkSession, tables_dir: str, work_dir: str | N
     work = work_dir or scratch_path(spark, "live_incident_alerts")
     start_alerts(read_message_stream(spark, table_path(tables_dir, "feed_messages")), f"{work}/alerts",
                  f"{work}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{work}/alerts").drop("batch")
+    return spark.read.parquet(f"{work}/alerts").drop("stream", "batch")
 
 
 def score_live_crashes(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadlens.operators import cleaning, profiles
 from roadlens.operators import reports as rep
-from roadlens.schemas import HISTORY_COLUMNS
+from roadlens.schemas import EXPORT_COLUMNS, HISTORY_COLUMNS
 from roadlens.session import configure, scratch_path
 from roadlens.sources.history import read_cleaned, read_history, write_cleaned
 from roadlens.sources.tables import read_table, table_path
@@ -23,6 +24,23 @@ def history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_history(spark, table_path(tables_dir, "crash_history"))
 
 
+def import_history_export(spark: SparkSession, export: str, tables_dir: str) -> DataFrame:
+    """Load CSV files of the downloaded export (a path or glob) into the history table of ``tables_dir``, and return it.
+
+    Header names may be in either case. A missing column, or a file with another
+    order of columns than the first, is an error, and so is a table that exists
+    already. Empty text becomes null; all else stays as written.
+    """
+    configure(spark)
+    raw = read_history(spark, export, "csv")
+    raw = raw.toDF(*(c.lower() for c in raw.columns))
+    if missing := [c for c in EXPORT_COLUMNS if c not in raw.columns]:
+        raise ValueError(f"history export lacks columns: {missing}")
+    path = table_path(tables_dir, "crash_history")
+    raw.select(*(F.nullif(F.col(c), F.lit("")).alias(c) for c in EXPORT_COLUMNS)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def cleaned_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20-column cleaned table, computed in memory from the raw export."""
     return cleaning.clean(history(spark, tables_dir))

@@ -20,6 +20,39 @@ HISTORY_COLUMNS = [
     "crash_month",
 ]
 
+# All columns of the history export, in its order.
+EXPORT_COLUMNS = [
+    "crash_record_id",
+    "crash_date",
+    "posted_speed_limit",
+    "traffic_control_device",
+    "device_condition",
+    "weather_condition",
+    "lighting_condition",
+    "first_crash_type",
+    "trafficway_type",
+    "alignment",
+    "roadway_surface_cond",
+    "road_defect",
+    "report_type",
+    "crash_type",
+    "damage",
+    "prim_contributory_cause",
+    "sec_contributory_cause",
+    "street_no",
+    "street_direction",
+    "street_name",
+    "beat_of_occurrence",
+    "num_units",
+    "most_severe_injury",
+    "injuries_total",
+    "crash_hour",
+    "crash_day_of_week",
+    "crash_month",
+    "latitude",
+    "longitude",
+]
+
 # The 13 model features, in model (vector) order.
 FEATURES = [
     "device_faulty",

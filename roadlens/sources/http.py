@@ -11,6 +11,7 @@ was late are not replayed.
 
 from __future__ import annotations
 
+import json
 import sys
 import time
 import urllib.error
@@ -45,7 +46,7 @@ def _now() -> datetime:
 
 
 def _urls(options: dict) -> list[str]:
-    return [u.strip() for u in options.get("urls", "").split(",") if u.strip()]
+    return json.loads(options.get("urls", "[]"))
 
 
 class _FetchPartition(InputPartition):
@@ -97,7 +98,7 @@ class _StreamReader(DataSourceStreamReader):
 
 
 class HttpFeedSource(DataSource):
-    """``spark.read.format('roadlens_http').option('urls', 'u1,u2')``: one row per fetched URL."""
+    """``spark.read.format('roadlens_http').option('urls', '["u1", "u2"]')``: one row per fetched URL, of a JSON list."""
 
     @classmethod
     def name(cls):
@@ -121,12 +122,12 @@ def fetch_responses(spark: SparkSession, urls: list[str], first_response_id: int
                     timeout: float = 30.0) -> DataFrame:
     """Fetch every URL once, as landed responses: ``response_id`` counts up from ``first_response_id``."""
     register(spark)
-    fetched = spark.read.format(SOURCE_NAME).option("urls", ",".join(urls)).option("timeout", str(timeout)).load()
+    fetched = spark.read.format(SOURCE_NAME).option("urls", json.dumps(urls)).option("timeout", str(timeout)).load()
     return fetched.withColumn("response_id", F.col("response_id") + first_response_id)
 
 
 def poll_responses(spark: SparkSession, urls: list[str], timeout: float = 30.0) -> DataFrame:
     """A stream of responses: every micro-batch fetches every URL once."""
     register(spark)
-    return (spark.readStream.format(SOURCE_NAME).option("urls", ",".join(urls))
+    return (spark.readStream.format(SOURCE_NAME).option("urls", json.dumps(urls))
             .option("timeout", str(timeout)).load())

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadlens.functions.parsing import join_address
 from roadlens.operators.messages import accepted, decode
+from roadlens.sources.loads import stream_source
 from roadlens.sources.tables import read_written
 from roadlens.streaming.live import start_summaries
 
@@ -71,10 +72,12 @@ def first_alerts(messages: DataFrame) -> DataFrame:
 def start_alerts(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Start the incident-alert stream over landed or Kafka messages: one alert per crash, ever.
 
-    A micro-batch's alerts leave out the crashes that earlier batches alerted;
-    of those only the ids are read. A retried batch raises the same alerts.
+    A micro-batch's alerts leave out the crashes that earlier batches alerted,
+    or any other stream that keeps its alerts under ``path``; of those only the
+    ids are read. A retried batch raises the same alerts.
     """
     def new_alerts(batch: DataFrame, batch_id: int) -> DataFrame:
-        earlier = read_written(batch.sparkSession, path, "crash_record_id string, batch bigint").where(F.col("batch") < batch_id)
+        own = F.col("stream") == stream_source(batch.sparkSession)
+        earlier = read_written(batch.sparkSession, path, "crash_record_id string, stream string, batch bigint").where(~own | (F.col("batch") < batch_id))
         return first_alerts(batch).join(earlier, "crash_record_id", "left_anti")
     return start_summaries(messages, new_alerts, path, checkpoint, trigger)

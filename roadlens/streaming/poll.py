@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadlens.operators.feed import messages as feed_messages
-from roadlens.sources.http import poll_responses
+from roadlens.sources.http import RESPONSE_SCHEMA, poll_responses
 
 EVERY_FIVE_MINUTES = {"processingTime": "5 minutes"}
 
@@ -41,6 +41,25 @@ def start_fetch(spark: SparkSession, urls: list[str], landing: str, checkpoint:
             .option("checkpointLocation", checkpoint).trigger(**(trigger or EVERY_FIVE_MINUTES)).start())
 
 
+def poll_once(spark: SparkSession, urls: list[str], publish: Callable[[DataFrame, int], None], work: str) -> None:
+    """Fetch every URL once, then publish all that has landed and is not published yet.
+
+    Progress is kept under ``work``, pages under ``work``/responses. If a run
+    stops after it fetched, the next one publishes those pages too.
+    """
+    start_fetch(spark, urls, f"{work}/responses", f"{work}/fetch", {"availableNow": True}).awaitTermination()
+    landed = spark.readStream.schema(RESPONSE_SCHEMA).parquet(f"{work}/responses")
+    start_poll(landed, publish, f"{work}/publish", {"availableNow": True}).awaitTermination()
+
+
+def start_fetch_and_publish(spark: SparkSession, urls: list[str], publish: Callable[[DataFrame, int], None], work: str,
+                            trigger: dict | None = None) -> list[StreamingQuery]:
+    """The standing job: poll now and then every five minutes, publishing as pages land. Goes on where ``poll_once`` or itself stopped."""
+    poll_once(spark, urls, publish, work)
+    landed = spark.readStream.schema(RESPONSE_SCHEMA).parquet(f"{work}/responses")
+    return [start_fetch(spark, urls, f"{work}/responses", f"{work}/fetch", trigger), start_poll(landed, publish, f"{work}/publish", trigger)]
+
+
 def start_poll(responses: DataFrame, publish: Callable[[DataFrame, int], None], checkpoint: str,
                trigger: dict | None = None) -> StreamingQuery:
     """Start publishing messages for every response that lands; ``publish`` is ``to_folder`` or ``to_kafka`` of ``sources.topic``."""
