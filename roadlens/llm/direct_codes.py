@@ -10,6 +10,7 @@ the place of an id's next chunk is found from one entry and at most 64 bytes.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -17,13 +18,19 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadlens.llm.units import tokenizer_memo
+from roadlens.llm.units import WordMemo, tokenizer_memo
 
 RANK_BITS = 512
 LEVELS = "array<struct<chunks: binary, more: binary, ranks: binary>>"
 SEGMENT = f"part int, start long, n_tokens long, doc_ids array<long>, doc_starts array<long>, levels {LEVELS}"
 
 
+@lru_cache(maxsize=1)
+def id_memo(tokenizer: str) -> WordMemo:
+    """Texts' ids as bytes; a Python worker keeps the words it knows from task to task."""
+    return tokenizer_memo(tokenizer, lambda e: np.array(e.ids, "<u4").tobytes(), b"".join)
+
+
 def encode_levels(ids: np.ndarray) -> list[dict[str, bytes]]:
     """The levels of an array of unsigned 32-bit ids."""
     levels, rest = [], ids.astype(np.uint32)
@@ -75,7 +82,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col
     end = np.array([end_id], "<u4").tobytes()
 
     def segments(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        memo = tokenizer_memo(tokenizer, lambda e: np.array(e.ids, "<u4").tobytes(), b"".join)
+        memo = id_memo(tokenizer)
         part, start = TaskContext.get().partitionId(), 0
         doc_ids, starts, held, size = [], [], [], 0
 

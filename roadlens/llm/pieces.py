@@ -9,8 +9,8 @@ exactly.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -76,7 +76,7 @@ def build_trie(words: dict[tuple[int, ...], int]) -> Trie:
     return Trie(base, check, value, depth)
 
 
-@dataclass
+@dataclass(eq=False)
 class Pieces:
     """A vocabulary: its trie, each piece's log score, and what each id stands for in a text."""
 
@@ -185,12 +185,14 @@ def best_pieces(words: list[str], pieces: Pieces) -> list[bytes]:
     return out
 
 
+@lru_cache(maxsize=1)
 def piece_memo(pieces: Pieces) -> WordMemo:
     """Piece ids (little-endian 32-bit) of whole texts, each given with a space before it.
 
     A piece holds markers at its front only and no line break beside other
     characters, so a text's best pieces are those of its words. Vocabularies
-    with other pieces are encoded as whole texts.
+    with other pieces are encoded as whole texts. A Python worker keeps the
+    words it knows from task to task.
     """
     across = any(re.search(rb"(?s)[^ ] |.\n|\n.", text) for text in pieces.texts)
     words, cut = (r"(?s).+", r"(?!)") if across else (r" *[^ \n]+| +|\n", r"(?<=[^ ])(?= )")
@@ -214,6 +216,17 @@ def decode(ids: np.ndarray, pieces: Pieces) -> str:
     return b"".join(map(pieces.texts.__getitem__, ids.tolist()))[1:].decode(errors="replace")
 
 
+def encode_texts(texts: pd.Series, pieces: Pieces) -> pd.Series:
+    """Each text's ids; null for null."""
+    encoded = piece_memo(pieces).encode(" " + t for t in texts if t is not None)
+    return pd.Series([None if t is None else np.frombuffer(next(encoded), "<i4") for t in texts], dtype=object)
+
+
+def decode_ids(lists: pd.Series, pieces: Pieces) -> pd.Series:
+    """The text of each list of ids; null for null."""
+    return pd.Series([None if ids is None else decode(np.asarray(ids), pieces) for ids in lists], dtype=object)
+
+
 def encode_documents(docs: DataFrame, pieces: Pieces, text_col: str = "text") -> DataFrame:
     """Add ``token_ids`` (array of int): the ids of the text's pieces.
 
@@ -224,11 +237,8 @@ def encode_documents(docs: DataFrame, pieces: Pieces, text_col: str = "text") ->
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
 
     @F.pandas_udf("array<int>")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        memo = piece_memo(shared.value)
-        for texts in batches:
-            encoded = memo.encode(" " + t for t in texts if t is not None)
-            yield pd.Series([None if t is None else np.frombuffer(next(encoded), "<i4") for t in texts], dtype=object)
+    def ids(texts: pd.Series) -> pd.Series:
+        return encode_texts(texts, shared.value)
 
     return docs.withColumn("token_ids", ids(F.col(text_col)))
 
@@ -238,8 +248,23 @@ def decode_documents(docs: DataFrame, pieces: Pieces, ids_col: str = "token_ids"
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
 
     @F.pandas_udf("string")
-    def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for lists in batches:
-            yield pd.Series([None if ids is None else decode(np.asarray(ids), shared.value) for ids in lists], dtype=object)
+    def text(lists: pd.Series) -> pd.Series:
+        return decode_ids(lists, shared.value)
 
     return docs.withColumn(text_col, text(F.col(ids_col)))
+
+
+def encode_and_decode(docs: DataFrame, pieces: Pieces, text_col: str = "text", decoded_col: str = "decoded") -> DataFrame:
+    """Add ``token_ids`` and, in ``decoded_col``, the text that they give back, as the two functions above do one after the other.
+
+    Both are made in one step, so a task runs one Python process with one vocabulary.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(pieces)
+
+    @F.pandas_udf("ids array<int>, text string")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        ids = encode_texts(texts, shared.value)
+        return pd.DataFrame({"ids": ids, "text": decode_ids(ids, shared.value)})
+
+    made = docs.withColumn("_made", both(F.col(text_col)))
+    return made.withColumns({"token_ids": F.col("_made.ids"), decoded_col: F.col("_made.text")}).drop("_made")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.llm import direct_codes, host_reputation, latent_search, line_templates, near_vectors, pieces, quality, shards, simhash, source_divergence, token_counts, toxicity
-from roadlens.session import scratch_path
+from roadlens.session import ensure_checkpoint_dir, scratch_path
 from roadlens.sources.tables import read_table
 
 TOKEN_LIMIT = 512
@@ -49,8 +49,7 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's pieces, and the text that decoding them gives."""
     vocabulary = pieces.load_pieces(tokenizer_file("piece_bpe_32k.model"))
-    encoded = pieces.encode_documents(read_table(spark, tables_dir, "documents").select("doc_id", "text"), vocabulary)
-    decoded = pieces.decode_documents(encoded, vocabulary, text_col="decoded")
+    decoded = pieces.encode_and_decode(read_table(spark, tables_dir, "documents").select("doc_id", "text"), vocabulary)
     return decoded.select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", "decoded", F.col("decoded").eqNullSafe(F.col("text")).alias("exact"))
 
 
@@ -100,9 +99,10 @@ def labelled_pages(pages: DataFrame, docs: DataFrame, labels: DataFrame) -> Data
     A page's heading is the first line of its document. Where several documents
     have the same, most of their labels decide.
     """
+    ensure_checkpoint_dir(pages.sparkSession)
     outcome = F.greatest(1 - F.col("quality"), F.col("toxic"))
     outcomes = (docs.select("doc_id", page_heading(F.col("text")).alias("heading")).join(labels.select("doc_id", outcome.alias("bad")), "doc_id")
-                .groupBy("heading").agg((F.avg("bad") > 0.5).cast("int").alias("bad")))
+                .groupBy("heading").agg((F.avg("bad") > 0.5).cast("int").alias("bad")).checkpoint())  # beside a saved table, pages that share a heading can be split
     heading = F.trim(F.regexp_extract("html", "<h1>([^<]*)</h1>", 1))
     return pages.select("page_id", "url", heading.alias("heading")).join(outcomes, "heading", "left").drop("heading")
 

@@ -66,7 +66,7 @@ def choose_features(texts: DataFrame, categories: Sequence[str], count: int) ->
               .agg(F.sum("n").cast("double").alias("n"), *(F.sum(F.when(F.col("kind").bitwiseAND(F.lit(1 << k)) != 0, F.col("n")).otherwise(0)).cast("double").alias(f"n{k}")
                                                              for k in range(len(categories)))).where("n >= 3"))
     term = lambda seen, expected: F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
-    ratio = F.greatest(F.lit(0.0), *(term(F.col(f"n{k}"), F.col("n") * (totals[k + 1] or 0) / max(totals[0], 1))
+    ratio = F.greatest(F.lit(0.0), F.lit(0.0), *(term(F.col(f"n{k}"), F.col("n") * (totals[k + 1] or 0) / max(totals[0], 1))
                                      + term(F.col("n") - F.col(f"n{k}"), F.col("n") * (totals[0] - (totals[k + 1] or 0)) / max(totals[0], 1))
                                      for k in range(len(categories)) if totals[0] and 0 < (totals[k + 1] or 0) < totals[0]))
     return [r.feature for r in counts.orderBy(ratio.desc(), "feature").limit(count).collect()]
@@ -94,7 +94,8 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], id_
     from probabilities that models fitted on the other ``folds`` gave for the
     earlier ones, so it sees them as good or bad as they will be on new texts.
     At most ``max_rows`` labelled documents are used, chosen by a hash of their
-    ids. A category with one outcome only is given that outcome.
+    ids. A category with one outcome only is given that outcome, and one half
+    without any labelled document.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     labelled = labels.select(F.col(id_col).alias("id"), *(F.col(c).cast("int").alias(c) for c in categories)).dropna().dropDuplicates(["id"])
@@ -116,13 +117,23 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], id_
     for k, category in enumerate(categories):
         inputs = VectorAssembler(inputCols=["present", *(f"chance{j}" for j in range(k))], outputCol="inputs")
         learner = LogisticRegression(featuresCol="inputs", labelCol=category, probabilityCol="chances", regParam=strength, maxIter=40)
-        ready = inputs.transform(data)
-        model = learner.fit(ready)
-        weights[:, k], earlier[k, :k], bias[k] = model.coefficients.toArray()[:size], model.coefficients.toArray()[size:], model.intercept
+        counts = {(r.fold, r[category]) for r in data.select("fold", category).distinct().collect()}
+        outcomes = {outcome for _, outcome in counts}
+        if len(outcomes) == 2:
+            ready = inputs.transform(data)
+            model = learner.fit(ready)
+            weights[:, k], earlier[k, :k], bias[k] = model.coefficients.toArray()[:size], model.coefficients.toArray()[size:], model.intercept
+        else:
+            bias[k] = sum(50 if outcome else -50 for outcome in outcomes)
         if k + 1 < len(categories):
-            unseen = [learner.fit(ready.where(F.col("fold") != f)).transform(ready.where(F.col("fold") == f)) for f in range(folds)]
-            chance = vector_to_array("chances")[1].alias(f"chance{k}")
-            data = reduce(DataFrame.unionByName, (u.select(*data.columns, chance) for u in unseen)).checkpoint()
+            unseen = []
+            for f in range(folds):
+                others = {outcome for fold, outcome in counts if fold != f}
+                if len(others) == 2:
+                    unseen.append(learner.fit(ready.where(F.col("fold") != f)).transform(ready.where(F.col("fold") == f)).select(*data.columns, vector_to_array("chances")[1].alias(f"chance{k}")))
+                else:
+                    unseen.append(data.where(F.col("fold") == f).select(*data.columns, F.lit(float(max(others, default=0.5))).alias(f"chance{k}")))
+            data = reduce(DataFrame.unionByName, unseen).checkpoint()
     return Chain(list(categories), features, weights, earlier, bias)
 
 

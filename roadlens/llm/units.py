@@ -30,14 +30,16 @@ class WordMemo:
 
     ``words`` splits a text, and ``cut`` finds places where a long one may be
     split before that, so a text is never held as one list. ``learn`` gives a
-    dict of new words' values; about ``limit`` words are remembered. ``join``
+    dict of new words' values; words of about ``limit`` characters in all, each
+    counted as a hundred more, are remembered. ``join``
     puts the values of a text's words, or of its blocks, together.
     """
 
     def __init__(self, words: re.Pattern, cut: re.Pattern, learn: Callable[[set[str]], dict], join: Callable,
-                 limit: int = 400_000, block: int = 1 << 21) -> None:
+                 limit: int = 45_000_000, block: int = 1 << 21) -> None:
         self.words, self.cut, self.learn, self.join, self.limit, self.block = words, cut, learn, join, limit, block
         self.known: dict[str, object] = {}
+        self.held = 0
 
     def _blocks(self, texts: Iterable[str]) -> Iterator[tuple[list[str], int, bool]]:
         for text in texts:
@@ -50,9 +52,12 @@ class WordMemo:
     def _values(self, blocks: list[tuple[list[str], bool]]) -> Iterator[tuple[object, bool]]:
         needed = set().union(*(words for words, _ in blocks))
         new = needed - self.known.keys()
-        if len(self.known) + len(new) > self.limit:
+        size = sum(map(len, new)) + 100 * len(new)
+        if self.held + size > self.limit:
             self.known.clear()
-            new = needed
+            new, self.held = needed, 0
+            size = sum(map(len, new)) + 100 * len(new)
+        self.held += size
         self.known.update(self.learn(new))
         for words, last in blocks:
             yield self.join(map(self.known.__getitem__, words)), last
