@@ -43,8 +43,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's pieces, and the text as they give it back."""
     vocabulary = pieces.load_pieces(queries.tokenizer_file("piece_bpe_32k.model"))
-    encoded = pieces.encode_documents(docs, vocabulary).select("doc_id", "lang", "source", "token_ids")
-    return pieces.decode_documents(encoded, vocabulary).withColumn("n_tokens", F.size("token_ids"))
+    encoded = pieces.encode_and_decode(docs, vocabulary, decoded_col="text")
+    return encoded.select("doc_id", "lang", "source", "token_ids", "text", F.size("token_ids").alias("n_tokens"))
 
 
 STAGES = [
