@@ -38,17 +38,21 @@ def _words(text: str, block: int = 1 << 20) -> Iterator[list[bytes]]:
         at = end
 
 
-def sorted_runs(docs: DataFrame, most_terms: int = 600_000, most_text: int = 1 << 26) -> DataFrame:
+def sorted_runs(docs: DataFrame, most_terms: int = 300_000, most_text: int = 1 << 26) -> DataFrame:
     """Counts of each word by language and source, as runs in word order; a run ends where its words or their text fill the block."""
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict = defaultdict(Counter)
         holders: dict = defaultdict(Counter)
 
-        def run() -> pa.RecordBatch:
-            rows = sorted((term, lang, source, n, holders[lang, source][term]) for (lang, source), words in counts.items() for term, n in words.items())
+        def run() -> pa.Table:
+            parts = [RUN.empty_table()]
+            for (lang, source), words in counts.items():
+                docs = map(holders[lang, source].__getitem__, words)
+                parts.append(pa.table([pa.array(words, pa.binary()), pa.repeat(lang, len(words)), pa.repeat(source, len(words)),
+                                       pa.array(words.values(), pa.int64()), pa.array(docs, pa.int64())], schema=RUN))
             counts.clear()
             holders.clear()
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), RUN.types)], schema=RUN) if rows else pa.RecordBatch.from_pylist([], RUN)
+            return pa.concat_tables(parts).sort_by([(name, "ascending") for name in RUN.names[:3]])
 
         read = held = 0
         for batch in batches:
@@ -63,9 +67,9 @@ def sorted_runs(docs: DataFrame, most_terms: int = 600_000, most_text: int = 1 <
                 read += len(text)
                 holders[lang, source].update(seen)
                 if held >= most_terms or read >= most_text:
-                    yield run()
+                    yield from run().to_batches(max_chunksize=100_000)
                     read = held = 0
-        yield run()
+        yield from run().to_batches(max_chunksize=100_000)
 
     return docs.select("lang", "source", "text").mapInArrow(runs, "term binary, lang string, source string, n long, docs long")
 
