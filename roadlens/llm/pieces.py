@@ -197,7 +197,7 @@ def piece_memo(pieces: Pieces) -> WordMemo:
     across = any(re.search(rb"(?s)[^ ] |.\n|\n.", text) for text in pieces.texts)
     words, cut = (r"(?s).+", r"(?!)") if across else (r" *[^ \n]+| +|\n", r"(?<=[^ ])(?= )")
 
-    def learn(new: set[str], size: int = 1 << 18) -> dict[str, bytes]:
+    def learn(new: set[str], size: int = 1 << 16) -> dict[str, bytes]:
         known, some, length = {}, [], 0
         for word in new:
             some.append(word)
@@ -208,7 +208,7 @@ def piece_memo(pieces: Pieces) -> WordMemo:
         known.update(zip(some, best_pieces(some, pieces)))
         return known
 
-    return WordMemo(re.compile(words), re.compile(cut), learn, b"".join)
+    return WordMemo(re.compile(words), re.compile(cut), learn, b"".join, limit=20_000_000, block=1 << 19)
 
 
 def decode(ids: np.ndarray, pieces: Pieces) -> str:
