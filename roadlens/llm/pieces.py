@@ -9,13 +9,16 @@ exactly.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from roadlens.llm.units import WordMemo
 
@@ -254,17 +257,26 @@ def decode_documents(docs: DataFrame, pieces: Pieces, ids_col: str = "token_ids"
     return docs.withColumn(text_col, text(F.col(ids_col)))
 
 
-def encode_and_decode(docs: DataFrame, pieces: Pieces, text_col: str = "text", decoded_col: str = "decoded") -> DataFrame:
+def encode_and_decode(docs: DataFrame, pieces: Pieces, text_col: str = "text", decoded_col: str = "decoded", rows: int = 512) -> DataFrame:
     """Add ``token_ids`` and, in ``decoded_col``, the text that they give back, as the two functions above do one after the other.
 
-    Both are made in one step, so a task runs one Python process with one vocabulary.
+    Both are made in one step, so a task runs one Python process with one
+    vocabulary, and for ``rows`` texts at a time, so it holds the ids of few.
+    Existing columns of these names are replaced; the new ones come last.
     """
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
-
-    @F.pandas_udf("ids array<int>, text string")
-    def both(texts: pd.Series) -> pd.DataFrame:
-        ids = encode_texts(texts, shared.value)
-        return pd.DataFrame({"ids": ids, "text": decode_ids(ids, shared.value)})
-
-    made = docs.withColumn("_made", both(F.col(text_col)))
-    return made.withColumns({"token_ids": F.col("_made.ids"), decoded_col: F.col("_made.text")}).drop("_made")
+    given = docs.select(*(c for c in docs.columns if c not in ("token_ids", decoded_col)), F.col(text_col).alias("_text"))
+    schema = StructType(given.schema.fields[:-1]).add("token_ids", ArrayType(IntegerType())).add(decoded_col, StringType())
+    names = schema.fieldNames()
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, rows):
+                part = batch.slice(at, rows)
+                ids = encode_texts(pd.Series(part.columns[-1].to_pylist(), dtype=object), shared.value)
+                flat = [np.zeros(0, "<i4") if i is None else i for i in ids]
+                ends = np.cumsum([0, *map(len, flat)], dtype=np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(flat)), mask=pa.array(ids.isna()))
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], lists, pa.array(decode_ids(ids, shared.value), pa.string())], names)
+
+    return given.mapInArrow(both, schema)
