@@ -23,6 +23,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Long texts go to Python workers a few at a time, so a task's memory does not depend on their length.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
