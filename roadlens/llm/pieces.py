@@ -81,10 +81,13 @@ def build_trie(words: dict[tuple[int, ...], int]) -> Trie:
 
 @dataclass(eq=False)
 class Pieces:
-    """A vocabulary: its trie, each piece's log score, and what each id stands for in a text."""
+    """A vocabulary: its trie, the trie's symbol of each code point, each piece's log score, and what each id stands for in a text.
+
+    The last entry of ``symbols`` is 0 and stands for all code points from there on, which no piece holds.
+    """
 
     trie: Trie
-    symbols: dict[str, int]
+    symbols: np.ndarray
     scores: np.ndarray
     texts: list[bytes]
     byte_ids: list[int]
@@ -117,7 +120,11 @@ def make_pieces(ids: dict[str, int], scores: np.ndarray, texts: list[bytes], byt
     symbols = {c: k for k, c in enumerate(sorted({c for piece in ids for c in piece}), 1)}
     # Spaces become markers; a marker that a text holds itself is like a character without a piece.
     trie = build_trie({tuple(symbols[c] for c in piece): i for piece, i in ids.items()})
-    return Pieces(trie, {" " if c == MARKER else c: k for c, k in symbols.items() if c != " "}, scores, texts, byte_ids)
+    table = np.zeros(max(map(ord, symbols), default=0) + 2, np.int32)
+    for c, k in symbols.items():
+        if c != " ":
+            table[ord(" " if c == MARKER else c)] = k
+    return Pieces(trie, table, scores, texts, byte_ids)
 
 
 def best_pieces(words: list[str], pieces: Pieces) -> list[bytes]:
@@ -129,63 +136,64 @@ def best_pieces(words: list[str], pieces: Pieces) -> list[bytes]:
     if not words:
         return []
     trie, unknown = pieces.trie, float(pieces.scores.min()) - 10
-    lengths = np.array([len(w) for w in words])
-    first = np.concatenate([[0], np.cumsum(lengths + 1)[:-1]])  # a place more than characters, for the word's end
-    symbol = np.zeros(int((lengths + 1).sum()) + trie.depth + 1, np.int64)
+    lengths = np.array([len(w) for w in words], np.int32)
+    first = np.cumsum(lengths + 1, dtype=np.int32) - lengths - 1  # a place more than characters, for the word's end
     text = "\0".join(words) + "\0"
-    known = pieces.symbols.get
-    symbol[:len(text)] = [known(c, 0) for c in text]
-    symbol[first + lengths] = 0
     inside = np.ones(len(text), bool)
     inside[first + lengths] = False
-    places = np.flatnonzero(inside)
-    starts, state = places, np.zeros(len(places), np.int64)
+    symbol = np.zeros(len(text) + trie.depth + 1, np.int32)
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+    symbol[:len(text)] = pieces.symbols[np.minimum(codes, len(pieces.symbols) - 1)] * inside
+    places = np.flatnonzero(inside).astype(np.int32)
+    starts, state = places, np.zeros(len(places), np.int32)
     found = []
     for depth in range(trie.depth):
         step = symbol[starts + depth]
         child = trie.base[state] + step
-        on = (step > 0) & (trie.check[child] == state)
+        on = np.flatnonzero((step > 0) & (trie.check[child] == state))
         starts, state = starts[on], child[on]
-        ends = trie.value[state] >= 0
-        found.append((starts[ends], np.full(ends.sum(), depth + 1), trie.value[state[ends]]))
-    alone = np.ones(len(text), bool)
+        value = trie.value[state]
+        ends = np.flatnonzero(value >= 0)
+        found.append((starts[ends], np.full(len(ends), depth + 1, np.int32), value[ends]))
+    alone = inside.copy()
     alone[found[0][0]] = False
-    bare = places[alone[places]]
-    found.append((bare, np.ones(len(bare), np.int64), np.full(len(bare), -1)))
+    bare = np.flatnonzero(alone).astype(np.int32)
+    found.append((bare, np.ones(len(bare), np.int32), np.full(len(bare), -1, np.int32)))
     start, length, piece = (np.concatenate(x) for x in zip(*found))
-    score = np.where(piece >= 0, pieces.scores[piece], unknown)
-    offset = start - np.repeat(first, lengths + 1)[start]
-    order = np.argsort(offset, kind="stable")
-    start, length, piece, score = start[order], length[order], piece[order], score[order]
+    offset = (np.arange(len(text), dtype=np.int32) - np.repeat(first, lengths + 1))[start]
+    longest = int(lengths.max())
+    order = np.argsort(offset.astype(np.uint16) if longest < 1 << 16 else offset, kind="stable")  # short numbers sort much faster
+    start, piece = start[order], piece[order]
+    end, score = start + length[order], np.where(piece >= 0, pieces.scores[piece], unknown)
     best = np.full(len(text), -np.inf)
     best[first] = 0
-    before, chosen = np.zeros(len(text), np.int64), np.zeros(len(text), np.int64)
-    bounds = np.searchsorted(offset[order], np.arange(lengths.max(initial=0) + 1))
-    for a, b in zip(bounds, bounds[1:]):
+    chosen = np.zeros(len(text), np.int32)  # which of the found pieces ends here on the best way
+    bounds = np.cumsum(np.bincount(offset, minlength=longest))
+    for a, b in zip([0, *bounds.tolist()], bounds.tolist()):
         # One place of each word at a time, so no two of these pieces end at the same place.
-        total, end = best[start[a:b]] + score[a:b], start[a:b] + length[a:b]
-        better = total > best[end]
-        end = end[better]
-        best[end], before[end], chosen[end] = total[better], start[a:b][better], piece[a:b][better]
-    used, here = np.zeros(len(text), bool), first + lengths
-    here = here[lengths > 0]
+        total, to = best[start[a:b]] + score[a:b], end[a:b]
+        better = np.flatnonzero(total > best[to])
+        to = to[better]
+        best[to], chosen[to] = total[better], a + better
+    used, here = np.zeros(len(text), bool), (first + lengths)[lengths > 0]
     begins = np.zeros(len(text), bool)
     begins[first] = True
     while len(here):
         used[here] = True
-        here = before[here]
+        here = start[chosen[here]]
         here = here[~begins[here]]
     ends = np.flatnonzero(used)
-    ids = chosen[ends].astype("<i4")
-    cuts = np.searchsorted(ends, first + lengths, side="right")
-    out = []
-    for a, b in zip(np.concatenate([[0], cuts[:-1]]), cuts):
-        part = ids[a:b]
-        if (part < 0).any():
-            part = np.array([x for i, e in zip(part, ends[a:b])
-                             for x in ([i] if i >= 0 else [pieces.byte_ids[y] for y in text[e - 1].encode()])], "<i4")
-        out.append(part.tobytes())
-    return out
+    ids = piece[chosen[ends]].astype("<i4")
+    sizes = np.ones(len(ids), np.int64)
+    if len(spelled := np.flatnonzero(ids < 0)):
+        letters = [[pieces.byte_ids[y] for y in text[e - 1].encode()] for e in ends[spelled]]
+        sizes[spelled] = [len(x) for x in letters]
+        whole = np.repeat(ids, sizes)
+        whole[whole < 0] = [i for x in letters for i in x]
+        ids = whole
+    cuts = np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(ends, first + lengths, side="right")] * 4
+    ids, cuts = ids.tobytes(), cuts.tolist()
+    return [ids[a:b] for a, b in zip([0, *cuts], cuts)]
 
 
 @lru_cache(maxsize=1)
@@ -265,18 +273,20 @@ def encode_and_decode(docs: DataFrame, pieces: Pieces, text_col: str = "text", d
     Existing columns of these names are replaced; the new ones come last.
     """
     shared = docs.sparkSession.sparkContext.broadcast(pieces)
-    given = docs.select(*(c for c in docs.columns if c not in ("token_ids", decoded_col)), F.col(text_col).alias("_text"))
-    schema = StructType(given.schema.fields[:-1]).add("token_ids", ArrayType(IntegerType())).add(decoded_col, StringType())
+    kept = [c for c in docs.columns if c not in ("token_ids", decoded_col)]
+    given = docs.select(*kept, *([] if text_col in kept else [text_col]))
+    place = given.columns.index(text_col)
+    schema = StructType(given.schema.fields[:len(kept)]).add("token_ids", ArrayType(IntegerType())).add(decoded_col, StringType())
     names = schema.fieldNames()
 
     def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, rows):
                 part = batch.slice(at, rows)
-                ids = encode_texts(pd.Series(part.columns[-1].to_pylist(), dtype=object), shared.value)
+                ids = encode_texts(pd.Series(part.columns[place].to_pylist(), dtype=object), shared.value)
                 flat = [np.zeros(0, "<i4") if i is None else i for i in ids]
                 ends = np.cumsum([0, *map(len, flat)], dtype=np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(flat)), mask=pa.array(ids.isna()))
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], lists, pa.array(decode_ids(ids, shared.value), pa.string())], names)
+                yield pa.RecordBatch.from_arrays([*part.columns[:len(kept)], lists, pa.array(decode_ids(ids, shared.value), pa.string())], names)
 
     return given.mapInArrow(both, schema)
