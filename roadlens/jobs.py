@@ -77,6 +77,8 @@ JOBS = {
     "crash_hotspots": streets.crash_hotspots,
     "street_risk_profile": streets.street_risk_profile,
     "street_excess_injuries": risk.street_excess_injuries,
+    "risk_patterns": risk.risk_patterns,
+    "emergency_posts": risk.emergency_posts,
     "unified_crashes": risk.unified_crashes,
     "ingest_congestion": feed.ingest_congestion,
     "secondary_crashes": streets.secondary_crashes,

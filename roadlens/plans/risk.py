@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.functions.parsing import parse_feed_time, parse_history_time
-from roadlens.operators import cleaning, model
+from roadlens.operators import circumstances, cleaning, model, posts
 from roadlens.operators.messages import current_crashes
 from roadlens.plans.history import history
 from roadlens.schemas import FEATURES, FEED_TO_MESSAGE_RENAMES, MESSAGE_FIELDS
@@ -42,3 +42,13 @@ def unified_crashes(spark: SparkSession, tables_dir: str) -> DataFrame:
                         *(F.col(FEED_TO_MESSAGE_RENAMES.get(f, f)).alias(f) for f in fields), *only_past)
             .unionByName(live.select(F.lit("live").alias("source"), "crash_record_id", parse_feed_time("crash_date").alias("crash_time"), *fields,
                                      *(F.lit(None).cast("string").alias(f) for f in only_past))))
+
+
+def risk_patterns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every frequent combination of two or three circumstances, with its injury rate."""
+    return circumstances.risk_patterns(history(spark, tables_dir))
+
+
+def emergency_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Twenty places for emergency crews, each with the most injury crashes within 1.5 miles that no earlier one reaches."""
+    return posts.emergency_posts(history(spark, tables_dir))
