@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadlens.session import ensure_checkpoint_dir
 
-# Suffixes of two labels under which names are registered; all others have one label.
+# Common suffixes of two labels under which names are registered, for callers without a list of their own; all others have one label.
 TWO_LABEL_SUFFIXES = ("ac.uk", "co.in", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.ar", "com.au", "com.br", "com.cn", "com.mx", "com.tr", "gov.uk", "org.au", "org.uk")
 
 
@@ -27,14 +27,14 @@ def path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def suffix(host: Column) -> Column:
+def suffix(host: Column, two_label: Sequence[str] = TWO_LABEL_SUFFIXES) -> Column:
     two = F.substring_index(host, ".", -2)
-    return F.when(two.isin(*TWO_LABEL_SUFFIXES), two).otherwise(F.substring_index(host, ".", -1))
+    return F.when(two.isin(*two_label), two).otherwise(F.substring_index(host, ".", -1))
 
 
-def registered_domain(host: Column) -> Column:
+def registered_domain(host: Column, two_label: Sequence[str] = TWO_LABEL_SUFFIXES) -> Column:
     """The suffix and one label more; a numeric address is its own domain."""
-    labels = F.when(F.substring_index(host, ".", -2).isin(*TWO_LABEL_SUFFIXES), F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -2))
+    labels = F.when(F.substring_index(host, ".", -2).isin(*two_label), F.substring_index(host, ".", -3)).otherwise(F.substring_index(host, ".", -2))
     return F.when(host.rlike(r"^[0-9.]+(:[0-9]+)?$|^\["), host).otherwise(labels)
 
 
@@ -58,20 +58,21 @@ def _shrunk(counts: DataFrame) -> DataFrame:
     return counts.withColumns({"alpha": alpha, "beta": beta}).withColumn("rate", F.col("alpha") / (F.col("alpha") + F.col("beta")))
 
 
-def host_reputations(outcomes: DataFrame) -> DataFrame:
+def host_reputations(outcomes: DataFrame, two_label: Sequence[str] = TWO_LABEL_SUFFIXES) -> DataFrame:
     """The posterior rate of bad pages of every host.
 
     ``outcomes`` has ``host`` and ``bad`` (0, 1, or null for a page without a
     label), a row per page. The prior of a suffix is centred on the overall
     rate, a domain's on its suffix and a host's on its domain, so a host
-    without labels has its domain's reputation. Returns ``host``, ``rate`` and
+    without labels has its domain's reputation. ``two_label`` lists the suffixes
+    of two labels; under one that it lacks, all names count as one domain. Returns ``host``, ``rate`` and
     the posterior's standard deviation, ``deviation``.
     """
     ensure_checkpoint_dir(outcomes.sparkSession)
     totals = [F.sum("n").alias("n"), F.sum("bad").alias("bad")]
     bad = F.col("bad").cast("double")
     hosts = (outcomes.groupBy("host").agg(F.count("bad").cast("double").alias("n"), F.coalesce(F.sum(bad), F.lit(0.0)).alias("bad"))
-             .withColumns({"domain": registered_domain(F.col("host")), "suffix": suffix(F.col("host"))}).checkpoint())
+             .withColumns({"domain": registered_domain(F.col("host"), two_label), "suffix": suffix(F.col("host"), two_label)}).checkpoint())
     domains = hosts.groupBy("suffix", "domain").agg(*totals)
     overall = hosts.agg((F.coalesce(F.sum("bad"), F.lit(0.0)) + 0.5) / (F.coalesce(F.sum("n"), F.lit(0.0)) + 1)).first()[0]
     prior = F.col("rate").alias("prior_mean")
@@ -95,20 +96,21 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, st
 
 
 def judge_urls(pages: DataFrame, bad: Column, rules: Sequence[tuple[str, str, str]] = (), url_col: str = "url", threshold: float = 0.5,
-               deviations: float = 1.645) -> DataFrame:
+               deviations: float = 1.645, two_label: Sequence[str] = TWO_LABEL_SUFFIXES) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``rate``, ``bound`` and ``verdict`` (allow or block) to pages.
 
     ``bad`` says which pages are labelled as bad (1), good (0) or not at all
     (null). A page's rule decides where one fits. Other pages are blocked where
     their host's rate of bad pages is above ``threshold`` beyond doubt: ``bound``
-    is the rate less ``deviations`` standard deviations. A null URL, or one
+    is the rate less ``deviations`` standard deviations. ``two_label`` lists the
+    suffixes of two labels (such as co.uk) under which names are registered. A null URL, or one
     without ``://``, has an empty host, which is judged like any other. Columns
     of these names are replaced; an empty table gives no rows.
     """
     added = ("host", "path", "rule", "rate", "bound", "verdict")
     own = pages.withColumn("_bad", bad)
     own = own.select(*(c for c in own.columns if c not in {*added} - {url_col}), host(F.col(url_col)).alias("_host"), path(F.col(url_col)).alias("_path"))
-    known = host_reputations(own.select(F.col("_host").alias("host"), F.col("_bad").alias("bad")))
+    known = host_reputations(own.select(F.col("_host").alias("host"), F.col("_bad").alias("bad")), two_label)
     known = known.select(F.col("host").alias("_host"), F.struct("rate", (F.col("rate") - deviations * F.col("deviation")).alias("bound")).alias("_known"))
     rule = matching_rule(F.col("_host"), F.col("_path"), rules)
     verdict = F.coalesce(F.col("_rule.verdict"), F.when(F.col("_known.bound") > threshold, "block").otherwise("allow"))

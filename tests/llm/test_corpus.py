@@ -246,3 +246,14 @@ def test_common_subsequences():
     for _ in range(200):
         a, b = ([rnd.randint(1, 5) for _ in range(rnd.randint(0, 20))] for _ in range(2))
         assert latent_search.common_length(a, b) == brute_common(a, b)
+
+
+def test_owners_under_a_listed_suffix_do_not_share_a_reputation(spark):
+    # Hosts made up for the test: under gov.in, one owner's pages are bad and another's have no labels.
+    rows = [("a.bad.gov.in", 1)] * 30 + [("b.other.gov.in", None)] + [(f"h{k}.com", 0) for k in range(30)]
+    outcomes = spark.createDataFrame(rows, "host string, bad int")
+    rate = lambda *lists: {r.host: r.rate for r in host_reputation.host_reputations(outcomes, *lists).collect()}
+    apart, together = rate(["gov.in"]), rate([])
+    assert apart["a.bad.gov.in"] > 0.8 and together["b.other.gov.in"] > apart["b.other.gov.in"]
+    domain = host_reputation.registered_domain(host_reputation.F.col("host"), ["gov.in"])
+    assert {r[0] for r in outcomes.where("host LIKE '%gov.in'").select(domain).collect()} == {"bad.gov.in", "other.gov.in"}
