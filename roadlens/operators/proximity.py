@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,47 +22,76 @@ def miles_between(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Col
     return 2 * EARTH_RADIUS_MILES * F.asin(F.sqrt(F.least(chord, F.lit(1.0))))
 
 
-def _axes() -> list[Column]:
-    """The point's place in miles from the earth's centre; straight lines are shorter than great circles, so cells of it miss nothing."""
-    lat, lon = F.radians("lat"), F.radians("lon")
-    return [EARTH_RADIUS_MILES * x for x in (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat))]
+def _followed(batches: Iterator[pa.RecordBatch], seconds: int, miles: float, crowded: int) -> Iterator[pa.RecordBatch]:
+    """The crashes that follow others, from rows in order of ``clock`` and id; only those of the last ``seconds`` are held."""
+    held = None
+    for batch in batches:
+        for start in range(0, len(batch), crowded):
+            rows = pa.Table.from_batches([batch.slice(start, crowded)])
+            first = 0
+            if held is not None:
+                held = held.slice(int(np.searchsorted(held["clock"].to_numpy(), rows["clock"][0].as_py() - seconds)))
+                first, rows = len(held), pa.concat_tables([held, rows])
+            held = rows.combine_chunks()
+            yield from _follow(held, first, seconds, miles, crowded).to_batches()
+
+
+def _follow(rows: pa.Table, first: int, seconds: int, miles: float, crowded: int) -> pa.Table:
+    """What the rows from ``first`` on follow; earlier ones are compared ``crowded`` at a time."""
+    at, own = rows["clock"].to_numpy(), rows["own"].to_numpy()
+    lat, lon = np.radians(rows["lat"].to_numpy()), np.radians(rows["lon"].to_numpy())
+    ids = rows["crash_record_id"].combine_chunks().dictionary_encode().indices.to_numpy()
+    later = np.arange(first, len(at))[own[first:]]
+    # Straight lines are shorter than great circles, so a strip of latitudes misses nothing.
+    height, reach = EARTH_RADIUS_MILES * np.sin(lat), miles * (1 + 1e-9) + 1e-6
+    pairs = [np.zeros((2, 0), np.int64)]
+    before = int(np.searchsorted(at, at[-1]))
+    for start in range(0, before, crowded):
+        some = np.arange(start, min(start + crowded, before))
+        some = some[np.argsort(height[some])]
+        low, high = (np.searchsorted(height[some], height[later] + side) for side in (-reach, reach))
+        count = high - low
+        a = np.repeat(later, count)
+        b = some[np.arange(len(a)) - np.repeat(np.cumsum(count) - count - low, count)]
+        near = (at[b] < at[a]) & (at[b] >= at[a] - seconds) & (ids[a] != ids[b])
+        a, b = a[near], b[near]
+        half = np.sin((lat[a] - lat[b]) / 2) ** 2 + np.cos(lat[b]) * np.cos(lat[a]) * np.sin((lon[a] - lon[b]) / 2) ** 2
+        near = 2 * EARTH_RADIUS_MILES * np.arcsin(np.sqrt(np.minimum(half, 1))) <= miles
+        pairs.append(np.stack([a[near], b[near]]))
+    a, b = np.concatenate(pairs, axis=1)
+    crashes, counts = np.unique(np.unique(np.stack([a, ids[b]]), axis=1)[0], return_counts=True)
+    # Of each crash's pairs, the one with the latest time comes first, then the smallest id.
+    order = np.lexsort((b, -at[b], a))
+    previous = b[order][np.searchsorted(a[order], crashes)]
+    names = rows["crash_record_id"]
+    return pa.table({"crash_record_id": names.take(crashes), "at": rows["at"].take(crashes), "earlier_crashes": counts.astype(np.int64),
+                     "previous_crash_id": names.take(previous), "seconds_after": at[crashes] - at[previous]})
 
 
 def secondary_crashes(history: DataFrame, hours: float = 2, miles: float = 1, crowded: int = 2000) -> DataFrame:
     """Crashes that happened at most ``hours`` after and ``miles`` away from another one, with the latest such crash.
 
-    Space and time are cut into cells twice as wide as the reach. A crash is
-    looked for in its own cell; an earlier one lies in every cell that it
-    reaches, mostly one or two in each direction. The crashes of a cell with more than
-    ``crowded`` of them are spread over several tasks, each of which gets the earlier ones.
+    Time is cut into blocks four times as long as the reach, and a crash late in
+    its block is looked up in the next one too. So the crashes are shuffled once,
+    little more than a row for each, and no pair of them is ever stored. A task
+    goes through its blocks in order of time, holds the crashes within reach and
+    compares ``crowded`` with ``crowded`` of them at once.
 
     Rows without a readable time and place are left out, copies of a crash
     count once, and crashes of the same moment do not follow each other.
     """
     seconds = int(hours * 3600)
-    crashes = (history.select("crash_record_id", parse_history_time("crash_date").alias("crash_time"),
-                              read_number("latitude").alias("lat"), read_number("longitude").alias("lon")).dropna().distinct()
-               .withColumn("at", F.unix_seconds(F.col("crash_time").cast("timestamp"))))
-    axes = {f"c{k}": axis for k, axis in enumerate(_axes())}
-    cell = [*axes, "ct"]
-    own = crashes.select("*", *(F.floor(axis / (2 * miles)).alias(k) for k, axis in axes.items()), F.floor(F.col("at") / (2 * seconds)).alias("ct"))
-    reached = crashes.select(F.col("crash_record_id").alias("earlier_id"), F.col("at").alias("earlier_at"), F.col("lat").alias("earlier_lat"),
-                             F.col("lon").alias("earlier_lon"), F.floor(F.col("at") / (2 * seconds)).alias("first"), F.floor((F.col("at") + seconds) / (2 * seconds)).alias("last"),
-                             *(F.sequence(F.floor((axis - miles) / (2 * miles)), F.floor((axis + miles) / (2 * miles))).alias(k) for k, axis in axes.items()))
-    reached = reduce(lambda rows, k: rows.withColumn(k, F.explode(k)), axes, reached.withColumn("ct", F.explode(F.sequence("first", "last")))).drop("first", "last")
-
-    parts = own.groupBy(*cell).count().where(F.col("count") > crowded).select(*cell, F.ceil(F.col("count") / crowded).alias("parts"))
-    count = F.coalesce("parts", F.lit(1))
-    own = own.join(parts, cell, "left").withColumn("part", F.pmod(F.xxhash64("crash_record_id", "at"), count)).drop("parts")
-    reached = reached.join(parts, cell, "left").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), count - 1))).drop("parts")
-    after = F.col("at") - F.col("earlier_at")
-    near = miles_between(F.col("earlier_lat"), F.col("earlier_lon"), F.col("lat"), F.col("lon")) <= miles
-    key = ["crash_record_id", "crash_time", "lat", "lon"]
-    followed = (own.join(reached, [*cell, "part"]).where((after > 0) & (after <= seconds) & (F.col("crash_record_id") != F.col("earlier_id")) & near)
-                .groupBy(*key, "earlier_id").agg(F.min(after).alias("after")))
-    return (followed.groupBy(*key).agg(F.count("*").alias("earlier_crashes"), F.min(F.struct("after", "earlier_id")).alias("previous"))
-            .select("crash_record_id", "crash_time", "earlier_crashes", F.col("previous.earlier_id").alias("previous_crash_id"),
-                    F.col("previous.after").alias("seconds_after")))
+    block = lambda at: F.floor(at / (4 * seconds))
+    crashes = (history.select("crash_record_id", F.unix_seconds(parse_history_time("crash_date").cast("timestamp")).alias("at"),
+                              read_number("latitude").alias("lat"), read_number("longitude").alias("lon")).dropna()
+               .withColumn("block", F.explode(F.array_distinct(F.array(block(F.col("at")), block(F.col("at") + seconds))))))
+    # On this clock two blocks are further apart than the reach, so a task may compare across their border.
+    clock = F.col("at") + 2 * seconds * F.col("block")
+    placed = (crashes.repartition("block").distinct().withColumns({"own": F.col("block") == block(F.col("at")), "clock": clock})
+              .sortWithinPartitions("clock", "crash_record_id"))
+    followed = placed.mapInArrow(lambda batches: _followed(batches, seconds, miles, crowded),
+                                 "crash_record_id string, at long, earlier_crashes long, previous_crash_id string, seconds_after long")
+    return followed.select("crash_record_id", F.timestamp_seconds("at").cast("timestamp_ntz").alias("crash_time"), "earlier_crashes", "previous_crash_id", "seconds_after")
 
 
 def crash_speed_impact(current: DataFrame, readings: DataFrame, segments: DataFrame, minutes: int = 60) -> DataFrame:

@@ -40,6 +40,15 @@ def test_secondary_crashes_against_all_pairs(spark, crowded, centre):
     assert expected and sorted(map(tuple, got.collect())) == sorted(expected)
 
 
+def test_crashes_are_shuffled_once_and_pairs_never(spark):
+    rows = [(f"c{k:03}", (T0 + datetime.timedelta(seconds=k)).strftime("%m/%d/%Y %I:%M:%S %p"), "41.8", "-87.6", "X", "1") for k in range(300)]
+    got = proximity.secondary_crashes(spark.createDataFrame(rows, HISTORY), crowded=50)
+    assert got._jdf.queryExecution().sparkPlan().toString().count("Join") == 0
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted((r.crash_record_id, r.earlier_crashes, r.previous_crash_id, r.seconds_after) for r in got.collect()) == [
+        (f"c{k:03}", k, f"c{k - 1:03}", 1) for k in range(1, 300)]
+
+
 def test_speed_impact_against_all_pairs(spark):
     rnd = random.Random(6)
     moment = lambda: T0 + datetime.timedelta(minutes=rnd.choice([0, 60, 120, rnd.randint(0, 600)]), microseconds=rnd.choice([0, 0, 1]))
