@@ -1,4 +1,4 @@
-"""Fetch feed responses over HTTP as a Spark data source (one partition per URL).
+"""Fetch feed responses over HTTP as a Spark data source (a few URLs per partition).
 
 Each fetch is one GET with no paging or cursor; the whole response body is
 kept as text with its status code and fetch time, exactly as the landed
@@ -16,9 +16,11 @@ import sys
 import time
 import urllib.error
 import urllib.request
+import uuid
 from datetime import datetime, timezone
 
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
@@ -50,26 +52,44 @@ def _urls(options: dict) -> list[str]:
 
 
 class _FetchPartition(InputPartition):
-    def __init__(self, url: str, response_id: int):
-        super().__init__(url)
-        self.url = url
-        self.response_id = response_id
+    """Some of the URLs, which follow each other in the list; their responses' ids count up from ``first_id``."""
 
+    def __init__(self, urls: list[str], first_id: int):
+        super().__init__(first_id)
+        self.urls = urls
+        self.first_id = first_id
 
-class _BatchReader(DataSourceReader):
-    def __init__(self, options: dict):
+
+class _Fetcher:
+    """The URLs and how to fetch them. Tasks get the URLs of their partition, not the whole list.
+
+    Up to ``tasks`` URLs have a partition each. More are shared out evenly, at
+    most ``most`` to a partition, so a lost task repeats little.
+    """
+
+    def __init__(self, options: dict, most: int = 64):
         self.urls = _urls(options)
         self.timeout = float(options.get("timeout", "30"))
+        self.size = min(max(-(-len(self.urls) // int(options.get("tasks", "32"))), 1), most)
 
-    def partitions(self):
-        return [_FetchPartition(u, k) for k, u in enumerate(self.urls)]
+    def __getstate__(self):
+        return {**self.__dict__, "urls": []}
+
+    def split(self, first_id: int) -> list[_FetchPartition]:
+        return [_FetchPartition(self.urls[k:k + self.size], first_id + k) for k in range(0, len(self.urls), self.size)]
 
     def read(self, partition):
-        status, body = _fetch(partition.url, self.timeout)
-        yield (partition.response_id, partition.url, _now(), status, body)
+        for k, url in enumerate(partition.urls):
+            status, body = _fetch(url, self.timeout)
+            yield (partition.first_id + k, url, _now(), status, body)
+
 
+class _BatchReader(_Fetcher, DataSourceReader):
+    def partitions(self):
+        return self.split(0)
 
-class _StreamReader(DataSourceStreamReader):
+
+class _StreamReader(_Fetcher, DataSourceStreamReader):
     """Every micro-batch fetches every URL once.
 
     An offset is the time of a poll in microseconds, so a restarted stream goes
@@ -77,10 +97,7 @@ class _StreamReader(DataSourceStreamReader):
     the URL's place in the list, which no later poll repeats.
     """
 
-    def __init__(self, options: dict):
-        self.urls = _urls(options)
-        self.timeout = float(options.get("timeout", "30"))
-        self.last = 0
+    last = 0
 
     def initialOffset(self):
         return {"polled_at": 0}
@@ -90,11 +107,7 @@ class _StreamReader(DataSourceStreamReader):
         return {"polled_at": self.last}
 
     def partitions(self, start, end):
-        return [_FetchPartition(u, int(end["polled_at"]) + k) for k, u in enumerate(self.urls)]
-
-    def read(self, partition):
-        status, body = _fetch(partition.url, self.timeout)
-        yield (partition.response_id, partition.url, _now(), status, body)
+        return self.split(int(end["polled_at"]))
 
 
 class HttpFeedSource(DataSource):
@@ -114,20 +127,36 @@ class HttpFeedSource(DataSource):
         return _StreamReader(self.options)
 
 
-def register(spark: SparkSession) -> None:
-    spark.dataSource.register(HttpFeedSource)
+def register(spark: SparkSession) -> str:
+    """Make the source known to the session and return its name there.
+
+    Sessions begun after another one registered the source can neither read it
+    nor register it again, so there it gets a name of its own.
+    """
+    try:
+        spark.dataSource.register(HttpFeedSource)
+        return SOURCE_NAME
+    except AnalysisException as err:
+        if err.getCondition() != "DATA_SOURCE_ALREADY_EXISTS":
+            raise
+    name = f"{SOURCE_NAME}_{uuid.uuid4().hex}"
+    spark.dataSource.register(type("NamedFeedSource", (HttpFeedSource,), {"name": classmethod(lambda cls: name)}))
+    return name
+
+
+def _tasks(spark: SparkSession) -> int:
+    """Four for each core, as pages take unequal time."""
+    return 4 * spark.sparkContext.defaultParallelism
 
 
 def fetch_responses(spark: SparkSession, urls: list[str], first_response_id: int = 0,
                     timeout: float = 30.0) -> DataFrame:
     """Fetch every URL once, as landed responses: ``response_id`` counts up from ``first_response_id``."""
-    register(spark)
-    fetched = spark.read.format(SOURCE_NAME).option("urls", json.dumps(urls)).option("timeout", str(timeout)).load()
+    fetched = spark.read.format(register(spark)).option("urls", json.dumps(urls)).option("timeout", str(timeout)).option("tasks", str(_tasks(spark))).load()
     return fetched.withColumn("response_id", F.col("response_id") + first_response_id)
 
 
 def poll_responses(spark: SparkSession, urls: list[str], timeout: float = 30.0) -> DataFrame:
     """A stream of responses: every micro-batch fetches every URL once."""
-    register(spark)
-    return (spark.readStream.format(SOURCE_NAME).option("urls", json.dumps(urls))
-            .option("timeout", str(timeout)).load())
+    return (spark.readStream.format(register(spark)).option("urls", json.dumps(urls))
+            .option("timeout", str(timeout)).option("tasks", str(_tasks(spark))).load())

@@ -206,6 +206,22 @@ def test_fetch_and_poll_responses_from_urls(spark, tmp_path):
     assert published.select("msg_partition").distinct().count() == 3
 
 
+def test_many_pages_share_tasks(spark, tmp_path):
+    """Made-up pages; tasks are given their own URLs only."""
+    import json
+    import pickle
+    from roadlens.sources.http import HttpFeedSource, fetch_responses
+    pages = [tmp_path / f"{k}.json" for k in range(300)]
+    for k, page in enumerate(pages):
+        page.write_text(f"[{k}]")
+    urls = [p.as_uri() for p in pages]
+    fetched = fetch_responses(spark, urls, first_response_id=7)
+    assert fetched.rdd.getNumPartitions() <= 4 * spark.sparkContext.defaultParallelism
+    assert sorted((r.response_id, r.url, r.body) for r in fetched.collect()) == [(7 + k, url, f"[{k}]") for k, url in enumerate(urls)]
+    for reader in (HttpFeedSource({"urls": json.dumps(urls)}).reader(None), HttpFeedSource({"urls": json.dumps(urls)}).streamReader(None)):
+        assert len(pickle.dumps(reader.__getstate__())) < 1000
+
+
 def test_poll_stream_publishes_each_response_once_across_restarts(spark, tmp_path):
     from roadlens.streaming.poll import start_poll
     d = tables("sf0.01")
