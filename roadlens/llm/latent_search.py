@@ -68,31 +68,31 @@ def benchmark_passages(items: list[tuple], answer_words: int) -> Passages:
     return Passages([i for i, *_ in items], words, texts, answers, [k for k, _ in cut], [ids for _, ids in cut])
 
 
-def latent_basis(spark, passages: Passages, idf: np.ndarray, rank: int, rounds: int = 4, parts: int = 8) -> np.ndarray:
+def latent_basis(spark, passages: Passages, idf: np.ndarray, rank: int, rounds: int = 4) -> np.ndarray:
     """An orthonormal basis (word by dimension) of the strongest directions of the passages' TF-IDF matrix.
 
     A randomised SVD: a random block is multiplied by the matrix and its
-    transpose on the executors, a share of the passages in each of ``parts``
-    tasks, and made orthonormal again after each round. The driver gets
-    ``parts`` sums of the basis's size at once.
+    transpose, and made orthonormal again after each round. All rounds run in
+    one task, which has the passages of one block of items; the driver gets the
+    finished basis and no sums on the way to it.
     """
     rank = min(rank + 16, len(passages.ids), len(idf))
-    basis = np.linalg.qr(np.random.default_rng(5).standard_normal((len(idf), rank)))[0]
-    rows = spark.createDataFrame([(k, p.tolist()) for k, p in enumerate(passages.ids)], "k int, ids array<long>").repartition(parts)
-    for _ in range(rounds):
-        def product(frames: Iterator[pd.DataFrame], basis: np.ndarray = basis) -> Iterator[pd.DataFrame]:
-            total = np.zeros_like(basis)
-            for frame in frames:
-                for ids in frame["ids"]:
-                    words, times = np.unique(ids, return_counts=True)
-                    weights = times * idf[words]
-                    total[words] += np.outer(weights, weights @ basis[words])
-            yield pd.DataFrame({"total": [total.tobytes()]})
-
-        sums = sum(np.frombuffer(r.total).reshape(basis.shape) for r in rows.mapInPandas(product, "total binary").collect())
-        strength, turn = np.linalg.eigh(basis.T @ sums)
-        basis = np.linalg.qr(sums @ turn[:, np.argsort(-strength)])[0]
-    return basis[:, :max(rank - 16, 1) if rank > 16 else rank]
+    kept = max(rank - 16, 1) if rank > 16 else rank
+
+    def directions(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counted = [np.unique(ids, return_counts=True) for frame in frames for ids in frame["ids"]]
+        weighted = [(words, times * idf[words]) for words, times in counted]
+        basis = np.linalg.qr(np.random.default_rng(5).standard_normal((len(idf), rank)))[0]
+        for _ in range(rounds):
+            sums = np.zeros_like(basis)
+            for words, weights in weighted:
+                sums[words] += np.outer(weights, weights @ basis[words])
+            strength, turn = np.linalg.eigh(basis.T @ sums)
+            basis = np.linalg.qr(sums @ turn[:, np.argsort(-strength)])[0]
+        yield pd.DataFrame({"basis": [basis[:, :kept].tobytes()]})
+
+    rows = spark.createDataFrame([(p.tolist(),) for p in passages.ids], "ids array<long>").coalesce(1)
+    return np.frombuffer(rows.mapInPandas(directions, "basis binary").collect()[0].basis).reshape(len(idf), kept)
 
 
 def known_words(text: str, words: dict[str, int], block: int = 1 << 21) -> bytes:

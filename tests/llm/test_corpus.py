@@ -217,6 +217,25 @@ def test_benchmark_passages_are_found_and_clean_texts_left(spark):
     assert latent_search.find_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_the_driver_gets_the_latent_basis_once(spark, monkeypatch):
+    passages = latent_search.benchmark_passages([(k, text, None) for k, text in enumerate(texts(seed=3)) if text], 8)
+    idf = np.arange(len(passages.words) + 1) % 5 + 0.5
+    frame, received = type(spark.range(1)), []
+    collect = frame.collect
+
+    def counted(df):
+        rows = collect(df)
+        received.extend(len(value) for row in rows for value in row)
+        return rows
+
+    monkeypatch.setattr(frame, "collect", counted)
+    basis = latent_search.latent_basis(spark, passages, idf, rank=8)
+    assert received == [basis.nbytes]
+    matrix = np.stack([np.bincount(ids, minlength=len(idf)) * idf for ids in passages.ids])
+    assert np.allclose(basis.T @ basis, np.eye(8))
+    assert np.sum((matrix @ basis) ** 2) >= 0.99 * np.sum(np.linalg.svd(matrix, compute_uv=False)[:8] ** 2)
+
+
 def test_one_document_of_each_group_stays_whatever_their_ids(spark):
     a, b, c, d, e = texts(seed=12, n=5)[:5]
     rows = [(1, a, "x"), (1, a, "y"), (2, a, "x"), (None, a, "x"), (None, b, "x"), (None, b, "x"), (None, c, "x"), (3, d, "x"), (3, e, "x")]
