@@ -5,23 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadlens.schemas import CLEANED_SCHEMA
+from roadlens.sources.quoted import read_quoted
 
 
 def read_history(spark: SparkSession, path: str, fmt: str | None = None) -> DataFrame:
     """Read a raw crash-history export: every column as text, named from the header.
 
     Quoted text may hold commas, doubled quotes and line breaks, and a backslash
-    is a character like any other. As a record may span lines, each CSV file is
-    read by one task; exports come as many files.
+    is a character like any other. A CSV file of any size is read by many tasks.
 
-    CSV exports are read with ``enforceSchema`` off, so every file's header is
-    checked against the first one: a file whose columns come in another order
-    is an error instead of silently shifted values. Parquet binds by name.
+    Every CSV file's header is checked against the first one: a file whose
+    columns come in another order is an error instead of silently shifted
+    values. Parquet binds by name.
     """
     fmt = fmt or ("parquet" if path.rstrip("/").endswith(".parquet") else "csv")
     if fmt == "csv":
-        return (spark.read.option("header", "true").option("enforceSchema", "false")
-                .option("inferSchema", "false").option("escape", '"').option("multiLine", "true").option("mode", "FAILFAST").csv(path))
+        first = spark.read.option("header", "true").option("escape", '"').option("multiLine", "true").csv(path)
+        return read_quoted(spark, path, first.columns) if first.columns else first
     return spark.read.format(fmt).load(path)
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from roadlens.plans import history
 from roadlens.schemas import EXPORT_COLUMNS
+from roadlens.sources.history import read_history
 
 
 def write_export(path, rows, columns=EXPORT_COLUMNS):
@@ -43,3 +44,18 @@ def test_files_that_do_not_fit_are_errors(spark, tmp_path):
     write_export(tmp_path / "mixed/b.csv", [row], [*EXPORT_COLUMNS[1:], EXPORT_COLUMNS[0]])
     with pytest.raises(Exception, match="(?i)header"):
         history.import_history_export(spark, str(tmp_path / "mixed/*.csv"), str(tmp_path / "t2"))
+
+
+def test_one_file_is_read_by_many_tasks(spark, tmp_path):
+    rows = [{"crash_record_id": f"a{k}", "street_name": ODD[k % len(ODD)] * (k % 5), "longitude": "two\n\n\"lines\"" if k % 7 == 0 else ""} for k in range(400)]
+    write_export(tmp_path / "in/a.csv", rows)
+    write_export(tmp_path / "in/b.csv", [{"crash_record_id": "b", "damage": "line\n" * 2000}])
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "997")
+    try:
+        got = read_history(spark, str(tmp_path / "in/*.csv"))
+        assert got.rdd.getNumPartitions() > 20
+        found = sorted((r.CRASH_RECORD_ID, r.STREET_NAME or "", r.LONGITUDE or "", r.DAMAGE or "") for r in got.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found == sorted([*((r["crash_record_id"], r["street_name"], r["longitude"], "") for r in rows), ("b", "", "", "line\n" * 2000)])
