@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadlens.llm.units import WordMemo, tokenizer_memo
+from roadlens.llm.units import WordIds, WordMemo, load_tokenizer, tokenizer_memo
 
 RANK_BITS = 512
 LEVELS = "array<struct<chunks: binary, more: binary, ranks: binary>>"
@@ -26,8 +26,11 @@ SEGMENT = f"part int, start long, n_tokens long, doc_ids array<long>, doc_starts
 
 
 @lru_cache(maxsize=1)
-def id_memo(tokenizer: str) -> WordMemo:
+def id_memo(tokenizer: str) -> WordIds | WordMemo:
     """Texts' ids as bytes; a Python worker keeps the words it knows from task to task."""
+    model = load_tokenizer(tokenizer)
+    if WordIds.fits(model):
+        return WordIds(model)
     return tokenizer_memo(tokenizer, lambda e: np.array(e.ids, "<u4").tobytes(), b"".join)
 
 

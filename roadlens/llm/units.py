@@ -4,11 +4,18 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
+from itertools import count, islice
+from string import ascii_lowercase, ascii_uppercase
+
+import numpy as np
 
 # Unicode white space, as the tokenizers' patterns read it.
 WHITE = r"\t-\r \x85\xa0  -     　"
 UNIT = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
+WORD = re.compile(f"[^{WHITE}]+")
 # A tokenizer that cuts texts between words never joins what stands on both sides of such a place.
 WORD_END = re.compile(f"(?<=[^{WHITE}])(?=[{WHITE}])")
 ENDINGS = ".,;:!?"
@@ -105,3 +112,130 @@ def tokenizer_memo(path: str, keep: Callable, join: Callable) -> WordMemo:
         return {unit: join(map(known.__getitem__, ps)) for unit, ps in parts.items()}
 
     return WordMemo(UNIT, WORD_END, learn, join)
+
+
+class WordIds:
+    """Token ids of whole texts put together from those of their words, for word-end tokenizers that drop white space and case.
+
+    Each word has a number, so a text takes one look-up a word and one pass over
+    arrays. A word is encoded once, whatever its case or closing punctuation.
+    Words of about ``limit`` characters in all, each counted as a hundred more,
+    are remembered; then the less frequent half is forgotten. About ``block``
+    characters of text are done at once.
+    """
+
+    def __init__(self, tokenizer, limit: int = 160_000_000, block: int = 1 << 22) -> None:
+        self.tokenizer, self.limit, self.block = tokenizer, limit, block
+        vocabulary = tokenizer.get_vocab()
+        self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closing[[n for token, n in vocabulary.items() if token.endswith(tokenizer.model.end_of_word_suffix)]] = True
+        self.numbers = defaultdict(count().__next__)
+        self.starts = self.lengths = self.seen = np.zeros(0, np.int64)
+        self.ids, self.held = np.zeros(0, "<u4"), 0
+
+    @staticmethod
+    def fits(tokenizer) -> bool:
+        """Whether the tokenizer marks words' ends, cuts texts at white space, gives it no tokens, and lower-cases letters."""
+        ids = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+        return bool(getattr(tokenizer.model, "end_of_word_suffix", None) and tokenizer.normalizer is not None
+                    and tokenizer.normalizer.normalize_str(ascii_uppercase) == ascii_lowercase
+                    and ids(" \t\n.\u3000 a  .") == ids(".") + ids("a") + ids("."))
+
+    def _encoded(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _joined(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a run of known words, and where those of each word end."""
+        lengths = self.lengths[numbers]
+        ends = np.cumsum(lengths)
+        places = np.repeat(self.starts[numbers] - ends + lengths, lengths)
+        return self.ids[places + np.arange(len(places))], ends
+
+    def _store(self, numbers: list[int], ids: np.ndarray, ends: np.ndarray) -> None:
+        self.lengths[numbers] = np.diff(ends, prepend=0)
+        self.starts[numbers] = len(self.ids) + ends - self.lengths[numbers]
+        self.ids = np.concatenate([self.ids, ids])
+
+    def _forget(self) -> None:
+        """Keep the words seen more often than half of all."""
+        kept = np.flatnonzero(self.seen > np.median(self.seen))
+        words = list(self.numbers)
+        words = [words[k] for k in kept.tolist()]
+        self.ids, ends = self._joined(kept)
+        self.lengths, self.seen = self.lengths[kept], self.seen[kept]
+        self.starts = ends - self.lengths
+        self.numbers = defaultdict(count(len(words)).__next__, zip(words, range(len(words))))
+        self.held = sum(map(len, words)) + 100 * len(words)
+
+    def _learn(self) -> None:
+        """Find the ids of the words that were given a number since the last time."""
+        known, numbers = len(self.starts), self.numbers
+        since = lambda n: list(islice(reversed(numbers), len(numbers) - n))[::-1]
+        # Words of Latin letters are encoded in lines, as each has one token that ends a word; others may have more.
+        latin = lambda word: word.isalpha() and (word.isascii() or max(word) < "\u0130")
+        plain_words, others, made, halves = {}, {}, [], []
+        new = since(known)
+        for number, word in enumerate(new, known):
+            stem = word.rstrip(ENDINGS)
+            plain = stem.lower() if stem.isascii() and stem.isalpha() else stem
+            if plain != word and stem and stem[-1] < "\u0100" and stem[-1].isalpha():
+                made.append(number)
+                halves += numbers[plain], numbers[word[len(stem):]]
+            else:
+                (plain_words if latin(word) else others)[number] = word
+        for number, word in enumerate(since(known + len(new)), known + len(new)):
+            (plain_words if latin(word) else others)[number] = word
+            new.append(word)
+        self.held += sum(map(len, new)) + 100 * len(new)
+        self.starts, self.lengths, self.seen = (np.pad(a, (0, len(new))) for a in (self.starts, self.lengths, self.seen))
+        if plain_words:
+            words = list(plain_words.values())
+            ids = np.concatenate(self._encoded([" ".join(words[k:k + 500]) for k in range(0, len(words), 500)]))
+            self._store(list(plain_words), ids, np.flatnonzero(self.closing[ids]) + 1)
+        if others:
+            parts = self._encoded(list(others.values()))
+            self._store(list(others), np.concatenate(parts), np.cumsum([len(p) for p in parts]))
+        if made:
+            ids, ends = self._joined(np.array(halves))
+            self._store(made, ids, ends[1::2])
+            self.seen += np.bincount(halves, minlength=len(self.seen))
+
+    def _blocks(self, texts: Iterable[str]) -> Iterator[list[tuple[str, bool]]]:
+        """Texts, or parts of long ones, of about ``block`` characters in all; the flag says that a text ends."""
+        held, size = [], 0
+        for text in texts:
+            at = 0
+            while len(text) - at > self.block and (place := WORD_END.search(text, at + self.block)):
+                yield [*held, (text[at:place.start()], False)]
+                held, size, at = [], 0, place.start()
+            held.append((text[at:], True))
+            size += len(text) - at
+            if size >= self.block:
+                yield held
+                held, size = [], 0
+        if held:
+            yield held
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers, in order."""
+        parts = []
+        for block in self._blocks(texts):
+            if self.held > self.limit:
+                self._forget()
+            numbers, ends = array("q"), []
+            for text, _ in block:
+                # Python also splits at four control characters that are no white space to a tokenizer.
+                words = WORD.findall(text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
+                numbers.extend(map(self.numbers.__getitem__, words))
+                ends.append(len(numbers))
+            self._learn()
+            places = np.frombuffer(numbers, np.int64)
+            self.seen += np.bincount(places, minlength=len(self.seen))
+            ids, word_ends = self._joined(places)
+            raw, start = ids.tobytes(), 0
+            for (_, last), end in zip(block, np.concatenate([[0], 4 * word_ends])[ends].tolist()):
+                parts.append(raw[start:end])
+                start = end
+                if last:
+                    yield b"".join(parts)
+                    parts = []

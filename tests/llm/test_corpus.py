@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from roadlens.llm import direct_codes, host_reputation, latent_search, line_templates, near_vectors, pieces, queries, shards, simhash, token_counts, toxicity
+from roadlens.llm import direct_codes, host_reputation, latent_search, line_templates, near_vectors, pieces, queries, shards, simhash, token_counts, toxicity, units
 from roadlens.llm.components import connected_components
 from roadlens.llm.units import load_tokenizer, tokenizer_memo
 
@@ -131,6 +131,44 @@ def test_words_give_the_whole_texts_tokens(name):
     assert [np.frombuffer(x, "<u4").tolist() for x in memo.encode(values)] == [e.ids for e in whole]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.mark.parametrize("limit", [0, 2_000, 10 ** 9])
+def test_ids_of_words_are_those_of_whole_texts(name, limit):
+    rnd = random.Random(7)
+    # Made-up texts of odd characters: special strings, control characters, combining marks and unusual white space.
+    odd = ["ab", "AB", "é", "É", "e\u0301", "'S", "'t", ".", "...", ",", "!?", "<|endoftext|>", "<|ENDOFTEXT|>", " ", "  ", "\n", "\t", "\x1c", "\x1f", "\x85", "\xa0",
+           "\u3000", "Σ", "ς", "İ", "1", "²", "ß", "\u0301", "\u0338", "…", "\0", "🎉", "中"]
+    values = [t or "" for t in texts()] + ["".join(rnd.choices(odd, k=rnd.randint(1, 60))) for _ in range(1500)]
+    memo = direct_codes.id_memo.__wrapped__(tokenizer(name))
+    memo.block, memo.limit = 64, limit
+    whole = load_tokenizer(tokenizer(name)).encode_batch(values, add_special_tokens=False)
+    for _ in range(2):
+        assert [np.frombuffer(x, "<u4").tolist() for x in memo.encode(values)] == [e.ids for e in whole]
+    assert list(memo.encode([])) == []
+
+
+def test_a_word_is_encoded_once_whatever_its_case_and_ending(monkeypatch):
+    encoded = []
+
+    class Recorder:
+        def __init__(self, path):
+            self.inner = load_tokenizer(path)
+
+        def __getattr__(self, name):
+            return getattr(self.inner, name)
+
+        def encode_batch_fast(self, batch, **options):
+            encoded.extend(batch)
+            return self.inner.encode_batch_fast(batch, **options)
+
+    for module in (units, direct_codes):
+        monkeypatch.setattr(module, "load_tokenizer", Recorder, raising=False)
+    memo = direct_codes.id_memo.__wrapped__(tokenizer("word_bpe_49k.json"))
+    list(memo.encode(["The fox saw the\tfox. THE FOX, the fox!", "Fox?"]))
+    list(memo.encode(["fox: Fox;"]))
+    assert " ".join(encoded).lower().split().count("fox") == 1
+
+
 def test_spliced_chunks_count_like_whole_texts(spark):
     values = texts(words=400) + ["unbroken" * 200, "a" * 150 + " b c", "  " * 300 + "x"]
     got = {r.doc_id: (r.n_bytes, r.n_tokens) for r in token_counts.count_tokens(documents(spark, values), tokenizer("byte_bpe_50k.json"), chunk=100, overlap=20).collect()}
