@@ -19,6 +19,7 @@ WORD = re.compile(f"[^{WHITE}]+")
 # A tokenizer that cuts texts between words never joins what stands on both sides of such a place.
 WORD_END = re.compile(f"(?<=[^{WHITE}])(?=[{WHITE}])")
 ENDINGS = ".,;:!?"
+BYTE_SPACE = "Ġ"  # a space in the vocabulary of a byte-level tokenizer
 
 
 def load_tokenizer(path: str):
@@ -38,8 +39,9 @@ class WordMemo:
     ``words`` splits a text, and ``cut`` finds places where a long one may be
     split before that, so a text is never held as one list. ``learn`` gives a
     dict of new words' values; words of about ``limit`` characters in all, each
-    counted as a hundred more, are remembered. ``join``
-    puts the values of a text's words, or of its blocks, together.
+    counted as a hundred more, are remembered. Then all are forgotten but those
+    of the texts at hand. ``join`` puts the values of a text's words, or of its
+    blocks, together.
     """
 
     def __init__(self, words: re.Pattern, cut: re.Pattern, learn: Callable[[set[str]], dict], join: Callable,
@@ -61,9 +63,8 @@ class WordMemo:
         new = needed - self.known.keys()
         size = sum(map(len, new)) + 100 * len(new)
         if self.held + size > self.limit:
-            self.known.clear()
-            new, self.held = needed, 0
-            size = sum(map(len, new)) + 100 * len(new)
+            self.known = {word: self.known[word] for word in needed - new}
+            self.held = sum(map(len, self.known)) + 100 * len(self.known)
         self.held += size
         self.known.update(self.learn(new))
         for words, last in blocks:
@@ -90,6 +91,30 @@ class WordMemo:
                 parts = []
 
 
+class Tokens(list):
+    """The token ids of one word, cut out of the encoding of several; read like an encoding of its own."""
+
+    @property
+    def ids(self) -> list[int]:
+        return self
+
+
+def encode_lines(tokenizer, units: list[str], opening: frozenset[int], size: int = 100) -> Iterator[tuple[str, Tokens]]:
+    """Each unit with its tokens, encoded ``size`` units at a time.
+
+    Every unit begins with its only space, and ``opening`` has the tokens that
+    begin with one, so these show where a unit starts. Lines that do not come
+    apart into their units are left out.
+    """
+    lines = [units[k:k + size] for k in range(0, len(units), size)]
+    for line, encoding in zip(lines, tokenizer.encode_batch_fast(["".join(line) for line in lines], add_special_tokens=False)):
+        ids = encoding.ids
+        starts = [k for k, token in enumerate(ids) if token in opening]
+        if len(starts) == len(line):
+            for unit, start, end in zip(line, starts, [*starts[1:], len(ids)]):
+                yield unit, Tokens(ids[start:end])
+
+
 def tokenizer_memo(path: str, keep: Callable, join: Callable) -> WordMemo:
     """Encodings of whole texts by a tokenizer file.
 
@@ -97,19 +122,23 @@ def tokenizer_memo(path: str, keep: Callable, join: Callable) -> WordMemo:
     text where a word ends and white space begins, whatever stands around it,
     and again between a Latin letter and closing punctuation; both the
     byte-level and the word-end BPE patterns do. ``keep`` makes of an encoding
-    what is kept of it.
+    what is kept of it. Where a space begins a token, as in byte-level BPE, words
+    after one are encoded many at a time.
     """
     tokenizer = load_tokenizer(path)
+    opening = frozenset(n for token, n in tokenizer.get_vocab().items() if token.startswith(BYTE_SPACE))
 
     def learn(units: set[str]) -> dict:
+        spaced = [unit for unit in units if unit[0] == " " and not unit[1:2].isspace() and len(unit) > 1] if opening else []
+        done = {unit: keep(tokens) for unit, tokens in encode_lines(tokenizer, spaced, opening)}
         parts = {}
-        for unit in units:
+        for unit in units - done.keys():
             word = unit.rstrip(ENDINGS)
             split = 0 < len(word) < len(unit) and word[-1] < "\u0100" and word[-1].isalpha()
             parts[unit] = (word, unit[len(word):]) if split else (unit,)
         pieces = list({p for ps in parts.values() for p in ps})
         known = dict(zip(pieces, map(keep, tokenizer.encode_batch_fast(pieces, add_special_tokens=False))))
-        return {unit: join(map(known.__getitem__, ps)) for unit, ps in parts.items()}
+        return done | {unit: join(map(known.__getitem__, ps)) for unit, ps in parts.items()}
 
     return WordMemo(UNIT, WORD_END, learn, join)
 

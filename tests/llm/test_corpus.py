@@ -169,6 +169,31 @@ def test_a_word_is_encoded_once_whatever_its_case_and_ending(monkeypatch):
     assert " ".join(encoded).lower().split().count("fox") == 1
 
 
+def test_words_after_a_space_are_encoded_many_at_a_time(monkeypatch):
+    sizes = []
+    model = load_tokenizer(tokenizer("byte_bpe_50k.json"))
+
+    class Recorder:
+        get_vocab = model.get_vocab
+
+        def encode_batch_fast(self, batch, **options):
+            sizes.append(len(batch))
+            return model.encode_batch_fast(batch, **options)
+
+    monkeypatch.setattr(units, "load_tokenizer", lambda path: Recorder())
+    # Made-up words, some with marks, other alphabets or a special string.
+    values = [" ".join(f"{x}{chr(97 + k % 26)}{k}" for k in range(300)) for x in ("ab", "É", "中", "don't.", "<|endoftext|>")]
+    assert list(tokenizer_memo("", len, sum).encode(values)) == [len(e.ids) for e in model.encode_batch(values, add_special_tokens=False)]
+    assert sum(sizes) < 40
+
+
+def test_a_full_memo_keeps_the_words_of_the_texts_at_hand():
+    learned = []
+    memo = units.WordMemo(units.UNIT, units.WORD_END, lambda new: learned.append(new) or {word: len(word) for word in new}, sum, limit=450, block=3)
+    assert list(memo.encode(["a b", "c c", "a d", "b b"])) == [3, 3, 3, 3]
+    assert learned == [{"a", " b"}, {"c", " c"}, {" d"}, {"b", " b"}]
+
+
 def test_spliced_chunks_count_like_whole_texts(spark):
     values = texts(words=400) + ["unbroken" * 200, "a" * 150 + " b c", "  " * 300 + "x"]
     got = {r.doc_id: (r.n_bytes, r.n_tokens) for r in token_counts.count_tokens(documents(spark, values), tokenizer("byte_bpe_50k.json"), chunk=100, overlap=20).collect()}
