op7_near_embeddings: narrower rows, and keys compared only for near pairs

Symptom: Linking 51,282 vectors took 2,704 CPU seconds per GB and shuffled 2,070 MB.
Evidence: Each vector is dealt out once a hash table, as doubles though stored as floats, with all 40 keys; a profile put much of the comparing stage into matching those keys for every pair, of which few are near.
Fix: Vectors travel as they are stored, with the keys of earlier tables only, and keys are matched only for pairs that reach the cosine.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 326 -> 262 s, shuffle 4.28 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 139 -> 140 MB; at 6 GB of input CPU 3987 -> 1941 s, shuffle 46.08 -> 28.70 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 60 -> 19 s, peak JVM execution memory of a task 239 -> 172 MB; with hot keys, at 0.6 GB of input CPU 346 -> 334 s, shuffle 3.75 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 173 -> 173 MB.

@@ -53,7 +53,8 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     are not read; an empty table gives no rows.
     """
     ensure_checkpoint_dir(vectors.sparkSession)
-    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    stored = "array<float>" if vectors.select(vector_col).dtypes[0][1] == "array<float>" else "array<double>"
+    rows = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast(stored).alias("vector"))
     usable = F.coalesce(F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
                         & F.exists("vector", lambda x: x != 0), F.lit(False))
     rows = rows.withColumn("vector", F.when(usable & F.col("id").isNotNull(), F.col("vector")))
@@ -67,25 +68,30 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
                 keys = bucket_keys(_unit(same["vector"]), tables, hashes, width, seed)
                 yield same.assign(keys=list(keys))
 
-    signed = classes.mapInPandas(hashed, "vector array<double>, first_id long, copies long, content long, keys array<long>").checkpoint()
-    dealt = signed.select("*", F.posexplode("keys").alias("table", "key"), F.size("vector").alias("dims"))
+    signed = classes.mapInPandas(hashed, f"vector {stored}, first_id long, copies long, content long, keys array<long>").checkpoint()
+    dealt = (signed.select("*", F.posexplode("keys").alias("table", "key"), F.size("vector").alias("dims"))
+             .withColumn("keys", F.slice("keys", 1, F.col("table"))))  # those of earlier tables
 
     def linked(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_cells(frames):
             found = np.zeros(len(frame), np.int64)
             groups = Groups(len(frame))
             first_id, copies, table = (frame[c].to_numpy() for c in ("first_id", "copies", "table"))
-            keys = np.stack(frame["keys"].to_numpy())
-            unit = np.zeros((len(frame), int(frame["vector"].map(len).max())))
-            for dims, same in frame.groupby(frame["vector"].map(len)):
-                unit[same.index.to_numpy(), :dims] = _unit(same["vector"])
             earlier = np.arange(tables) < table[:, None]
+            keys = np.zeros(earlier.shape, np.int64)
+            keys[earlier] = np.concatenate(frame["keys"].to_numpy())
+            lengths = frame["vector"].map(len)
+            unit = np.zeros((len(frame), int(lengths.max())))
+            for dims, same in frame.groupby(lengths):
+                unit[same.index.to_numpy(), :dims] = _unit(same["vector"])
             for i, j in pairs(frame):
+                near = np.einsum("ij,ij->i", unit.take(i, axis=0), unit.take(j, axis=0)) >= cosine
+                if not near.any():
+                    continue
+                i, j = i[near], j[near]
                 # A pair counts in the first table where it meets.
                 new = ~((keys[i] == keys[j]) & earlier[i]).any(axis=1)
                 i, j = i[new], j[new]
-                near = np.einsum("ij,ij->i", unit[i], unit[j]) >= cosine
-                i, j = i[near], j[near]
                 np.add.at(found, i, copies[j])
                 np.add.at(found, j, copies[i])
                 groups.link(i, j)

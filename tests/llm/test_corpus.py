@@ -91,6 +91,19 @@ def test_pairs_just_above_the_cosine_are_all_linked(spark):
     assert {(r.vec_id % 1000, r.component_id, r.n_links) for r in near_vectors.near_vectors(rows).collect()} == {(k, k, 1) for k in range(1000)}
 
 
+def test_vectors_travel_as_stored_with_the_keys_of_earlier_tables(spark, monkeypatch):
+    dealt, tiled = [], near_vectors.tiled
+    monkeypatch.setattr(near_vectors, "tiled", lambda rows, *rest: dealt.append(rows) or tiled(rows, *rest))
+    vectors = [[1.0, 0.1], [1.0, 0.1], [1.0, 0.2], [0.1, -1.0], [3.0, 0.3, 0.1], None, [], [0.0, 0.0], [None, 1.0]]
+    rows = [*enumerate(vectors), (2, [1.0, 0.2]), (None, [1.0, 0.1])]
+    for kind in ("float", "double"):
+        found = near_vectors.near_vectors(spark.createDataFrame(rows, f"vec_id long, embedding array<{kind}>")).collect()
+        linked = [(r.vec_id, r.n_links, r.component_id) for r in found if r.n_links]
+        assert sorted(linked) == [(0, 3, 0), (1, 3, 0), (2, 3, 0), (2, 3, 0)] and len(found) == len(rows)
+        assert dict(dealt[-1].dtypes)["vector"] == f"array<{kind}>"
+        assert dealt[-1].where("size(keys) <> table").isEmpty()
+
+
 def test_shards_have_the_smallest_capacity_and_keep_copies(spark):
     values = texts(n=400) + ["copy " * 4000] * 3
     placed = shards.with_slots(shards.with_shards(documents(spark, values), 6), ["doc_id"]).collect()
